@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count stops reading after ``max_rows + 1`` rows, and ``side`` should be
+    materialised (written or checkpointed) so the check costs a cheap scan.
+    Beyond the bound the side is returned unchanged and the join falls back to
+    a shuffled join, which adaptive execution may still turn into a broadcast
+    or split where keys are skewed."""
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
