@@ -632,3 +632,6 @@ REPEATED_SERVICE_MONTHS_SQL = (
 )
 
 KPI_PAGE_SQL = None  # ties in the page order make the rows interchangeable; tested by invariants
+
+PRAC_REFRESH_ON_ARRIVAL_SQL = PRAC_KPIS_SQL
+CI_REFRESH_ON_ARRIVAL_SQL = CI_KPIS_SQL

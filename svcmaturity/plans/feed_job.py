@@ -225,7 +225,7 @@ def full_refresh(
         raise StarAuditFailed(", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in failed))
 
     store.write(job.kpis(fact), f"{version_path}/{KPIS}")
-    version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id)
+    version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1])
     publication = Publication(spark, spec, version)
     publication.kpis.createOrReplaceTempView(spec.kpi_view)
     return publication

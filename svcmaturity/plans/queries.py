@@ -427,3 +427,37 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         return quality.snapshot_changes(_valid(pub), prev_valid, spec)
 
     return _per_feed(spark, tables_dir, build)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _refresh_on_arrival(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
+    import hashlib
+
+    from ..session import store_root
+    from ..sources.store import TableStore
+    from ..sources.tables import table_path
+    from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival
+
+    store = TableStore(store_root(spark))
+    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    checkpoint = f"{store.feed_root(spec.name)}/_stream_checkpoints/{key}"
+    # The listing is one file among other tables, so the stream watches a pattern matching it alone.
+    stream = read_deliveries_stream(spark, table_path(tables_dir, "deliveries").replace(".parquet", "*.parquet"))
+    query = refresh_on_arrival(spark, stream, read_feed_rows(spark, tables_dir, spec), spec, tables_dir, checkpoint, store)
+    query.awaitTermination()
+    pub = fj.current_publication(spark, spec, source=tables_dir, store=store)
+    if pub is None:
+        return _empty(spark, _kpi_schema(spec))
+    return pub.kpis
+
+
+def prac_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the deliveries listing and refresh the practitioner scores on each newer accepted file."""
+    return _refresh_on_arrival(spark, tables_dir, PRACTITIONER)
+
+
+def ci_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the deliveries listing and refresh the continuous-integration scores on each newer accepted file."""
+    return _refresh_on_arrival(spark, tables_dir, CONTINUOUS_INTEGRATION)

@@ -28,6 +28,7 @@ class Version:
     path: str
     source: str
     delivery_id: int
+    arrived_at: object
     published_seq: int
 
     def table_path(self, name: str) -> str:
@@ -55,13 +56,18 @@ class TableStore:
     def manifest_path(self, feed: str, layer: str) -> str:
         return f"{self.feed_root(feed)}/{MANIFEST}/{layer}"
 
-    def publish(self, spark: SparkSession, layer: str, feed: str, run_id: str, source: str, delivery_id: int) -> Version:
+    def publish(
+        self, spark: SparkSession, layer: str, feed: str, run_id: str, source: str, delivery_id: int, arrived_at
+    ) -> Version:
         """Make a version current for a layer by appending its manifest row."""
         seq = time.time_ns()
-        row = [(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), seq)]
-        schema = "feed string, run_id string, path string, source string, delivery_id bigint, published_seq bigint"
+        row = [(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, seq)]
+        schema = (
+            "feed string, run_id string, path string, source string, delivery_id bigint, "
+            "arrived_at timestamp, published_seq bigint"
+        )
         spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(self.manifest_path(feed, layer))
-        return Version(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), seq)
+        return Version(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, seq)
 
     def current(self, spark: SparkSession, layer: str, feed: str, source: str | None = None) -> Version | None:
         """The latest published version of a layer (optionally for one source), or None."""
@@ -75,4 +81,6 @@ class TableStore:
         if not rows:
             return None
         r = rows[0]
-        return Version(r["feed"], r["run_id"], r["path"], r["source"], r["delivery_id"], r["published_seq"])
+        return Version(
+            r["feed"], r["run_id"], r["path"], r["source"], r["delivery_id"], r["arrived_at"], r["published_seq"]
+        )
