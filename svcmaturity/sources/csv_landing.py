@@ -25,8 +25,10 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per file under ``<folder>/<feed>/``: ``delivery_id`` (hash of the
     path), ``feed`` (the sub-folder), ``file_path``, ``header_line`` (first line,
-    NULL for an empty file) and ``arrived_at`` (modification time).  Only the
-    first split of each file is read for its header."""
+    NULL when the file has no line) and ``arrived_at`` (modification time).
+    Only the first split of each file is read for its header.  Spark's file
+    sources skip zero-length files, so an empty upload does not appear here;
+    it could never be accepted, so the published results are the same."""
     root = folder.rstrip("/")
     files = (
         spark.read.format("binaryFile")
@@ -35,7 +37,8 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         .select("path", F.col("modificationTime").alias("arrived_at"))
     )
     lines = (
-        spark.read.text(root, lineSep="\n")
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, lineSep="\n")
         .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
         .where(F.col("start") == 0)
         .select("path", "value", F.monotonically_increasing_id().alias("_seq"))

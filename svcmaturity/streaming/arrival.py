@@ -47,7 +47,15 @@ def process_batch(
     spark: SparkSession, spec: FeedSpec, rows: DataFrame, source: str, store: TableStore, batch: DataFrame, batch_id: int
 ) -> None:
     """Audit one micro-batch of deliveries and refresh the feed when it brings a newer accepted file."""
-    mine = batch.where(F.col("feed") == spec.name)
+    # The batch holds one row per delivered file; it is read several times below.
+    mine = batch.where(F.col("feed") == spec.name).persist()
+    try:
+        _process(spark, spec, rows, source, store, mine, batch_id)
+    finally:
+        mine.unpersist()
+
+
+def _process(spark, spec, rows, source, store, mine, batch_id) -> None:
     arrivals = f"{store.feed_root(spec.name)}/_arrivals/batch={batch_id}"
     audit_ops.header_audit(mine, [spec]).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(arrivals)
     audited = spark.read.parquet(arrivals)
