@@ -34,14 +34,8 @@ def _contract(feed: Column, feeds: Sequence[FeedSpec]) -> Column:
     return expr
 
 
-def header_audit(deliveries: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
-    """One row per delivery: ``delivery_id, feed, file_path, ok, reason, received``.
-
-    A file is accepted when its name ends in ``.csv`` (any case) and its header,
-    once BOMs and edge blanks are stripped from each name, equals the feed's
-    contract name by name, in order and case.  ``reason`` is the first failing
-    rule of ``suffix``, ``empty`` (no header line) and ``header``.
-    """
+def _audited(deliveries: DataFrame, feeds: Sequence[FeedSpec]) -> DataFrame:
+    """The listing with ``ok``, ``reason`` and ``received`` added, in one projection."""
     received = received_header(F.col("header_line"))
     suffix_ok = F.lower(F.col("file_path")).endswith(".csv")
     header_ok = F.coalesce(received == _contract(F.col("feed"), feeds), F.lit(False))
@@ -52,20 +46,23 @@ def header_audit(deliveries: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> Da
         .when(F.col("header_line").isNull(), F.lit("empty"))
         .otherwise(F.lit("header"))
     )
-    return deliveries.select(
-        "delivery_id",
-        "feed",
-        "file_path",
-        ok.alias("ok"),
-        reason.alias("reason"),
-        received.alias("received"),
-    )
+    return deliveries.select("*", ok.alias("ok"), reason.alias("reason"), received.alias("received"))
+
+
+def header_audit(deliveries: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """One row per delivery: ``delivery_id, feed, file_path, ok, reason, received``.
+
+    A file is accepted when its name ends in ``.csv`` (any case) and its header,
+    once BOMs and edge blanks are stripped from each name, equals the feed's
+    contract name by name, in order and case.  ``reason`` is the first failing
+    rule of ``suffix``, ``empty`` (no header line) and ``header``.
+    """
+    return _audited(deliveries, feeds).select("delivery_id", "feed", "file_path", "ok", "reason", "received")
 
 
 def accepted_deliveries(deliveries: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Accepted deliveries with their arrival time: ``feed, delivery_id, arrived_at``."""
-    audit = header_audit(deliveries, feeds).where("ok").select("delivery_id")
-    return deliveries.join(audit, "delivery_id", "left_semi").select("feed", "delivery_id", "arrived_at")
+    return _audited(deliveries, feeds).where("ok").select("feed", "delivery_id", "arrived_at")
 
 
 def current_deliveries(deliveries: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:

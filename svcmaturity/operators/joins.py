@@ -7,14 +7,30 @@ from pyspark.sql import functions as F
 
 from ..session import BROADCAST_MAX_ROWS
 
+# Row counts already taken, by canonical plan and input files.  Published
+# tables live in version folders that are never rewritten, so a plan over the
+# same files always has the same rows.
+_COUNTS: dict[tuple, int] = {}
+_MAX_REMEMBERED = 512
+
+
+def _bounded_count(side: DataFrame, max_rows: int) -> int:
+    key = (side.semanticHash(), tuple(sorted(side.inputFiles())), max_rows)
+    if key not in _COUNTS:
+        if len(_COUNTS) >= _MAX_REMEMBERED:
+            _COUNTS.clear()
+        _COUNTS[key] = side.limit(max_rows + 1).count()
+    return _COUNTS[key]
+
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
 
     The count stops reading after ``max_rows + 1`` rows, and ``side`` should be
-    materialised (written or checkpointed) so the check costs a cheap scan.
-    Beyond the bound the side is returned unchanged and the join falls back to
-    a shuffled join, which adaptive execution may still turn into a broadcast
-    or split where keys are skewed."""
-    n = side.limit(max_rows + 1).count()
+    materialised (written or checkpointed) so the check costs a cheap scan; the
+    answer is remembered for the same plan over the same files.  Beyond the
+    bound the side is returned unchanged and the join falls back to a shuffled
+    join, which adaptive execution may still turn into a broadcast or split
+    where keys are skewed."""
+    n = _bounded_count(side, max_rows)
     return F.broadcast(side) if n <= max_rows else side

@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def previous_in_series(
     df: DataFrame,
     series: Sequence[str],
@@ -34,45 +26,37 @@ def previous_in_series(
     Here the series is split into buckets (the leading order columns, such as
     date and service id):
 
-    1. ``lag`` within each bucket, hash-partitioned by series + bucket;
-    2. the last row of each bucket, as an aggregate on the same partitioning;
-    3. ``lag`` of those last rows over the buckets of each series, a window
+    1. the last row of each bucket, an aggregate with map-side partial
+       results, so only one row per bucket and task is shuffled;
+    2. ``lag`` of those last rows over the buckets of each series, a window
        over one row per bucket;
-    4. the first row of each bucket takes the previous bucket's last row
-       through a one-to-one join.
+    3. one marker row per bucket carrying the previous bucket's last row is
+       added in front of the bucket's rows, and a single ``lag`` over each
+       bucket gives every row its predecessor; the markers are then dropped.
 
-    No task holds more than one bucket's rows in step 1, and steps 2-4 work on
-    one row per bucket.
+    No task holds more than one bucket's rows, there is no join, and NULL keys
+    group like any other value.
     """
     series = list(series)
     bucket = list(bucket)
-    bucket_keys = series + bucket
     within = list(within)
-    w_in = Window.partitionBy(*bucket_keys).orderBy(*[F.col(c).asc_nulls_first() for c in within])
-
-    lagged = df.select(
-        "*",
-        F.row_number().over(w_in).alias("_pos"),
-        *[F.lag(c).over(w_in).alias(prefix + c) for c in cols],
-    )
+    keys = series + bucket
 
-    # Sort key of a row within its bucket as one struct: ascending struct order
-    # compares field by field with NULL lowest, the window's own order.
+    # Sort key of a row within its bucket as one struct: struct order compares
+    # field by field with NULL lowest, the window's own order.
     within_key = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(within)]) if within else F.lit(0)
-    tails = lagged.groupBy(*bucket_keys).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), within_key).alias("_tail")
-    )
+    tails = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), within_key).alias("_tail"))
     w_bucket = Window.partitionBy(*series).orderBy(*[F.col(b).asc_nulls_first() for b in bucket])
-    prev_tails = tails.select(*bucket_keys, F.lag("_tail").over(w_bucket).alias("_prev_tail"))
-
-    firsts = lagged.where(F.col("_pos") == 1).drop(*[prefix + c for c in cols])
-    joined = firsts.join(prev_tails, _null_safe_on(firsts, prev_tails, bucket_keys), "left")
-    firsts = joined.select(
-        *[firsts[c] for c in firsts.columns],
-        *[F.col("_prev_tail")[c].alias(prefix + c) for c in cols],
+    markers = tails.select(
+        *keys,
+        F.lit(0).alias("_marker_first"),
+        *[F.lag("_tail").over(w_bucket)[c].alias(c) for c in cols],
     )
-    rest = lagged.where(F.col("_pos") > 1)
-    return rest.unionByName(firsts).drop("_pos")
+    rows = df.withColumn("_marker_first", F.lit(1))
+    both = rows.unionByName(markers, allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(F.col("_marker_first"), *[F.col(c).asc_nulls_first() for c in within])
+    lagged = both.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
+    return lagged.where(F.col("_marker_first") == 1).drop("_marker_first")
 
 
 def keep_last_n(df: DataFrame, keys: Sequence[str], order_col: str, n: int, position: str = "position") -> DataFrame:

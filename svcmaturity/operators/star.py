@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..functions.numbers import to_float32
 from ..functions.text import char_length, normalize_key
-from .joins import broadcast_if_small
 
 NAME_MAX_LENGTH = 200
 
@@ -69,13 +68,12 @@ def fact_table(valid: DataFrame, dim_time: DataFrame, dim_geo: DataFrame, spec:
 
     Repeated rows and repeated (date, geography, service) keys stay separate.
     The geography joins on the upper-cased name; the dimension has one row per
-    key, so spelling variants never double a row.  Both dimensions are
-    broadcast when their row count is within the checked bound."""
+    key, so spelling variants never double a row.  Dimensions arrive marked for
+    broadcast when their row count passed the check (see
+    :func:`..joins.broadcast_if_small`)."""
     geo_keys = dim_geo.select(normalize_key(F.col("nombre_geografia")).alias("_geo_key"), "geografia_id")
     rows = valid.withColumn("_geo_key", normalize_key(F.col("geografia")))
-    joined = rows.join(broadcast_if_small(dim_time.select("fecha", "tiempo_id")), "fecha").join(
-        broadcast_if_small(geo_keys), "_geo_key"
-    )
+    joined = rows.join(dim_time.select("fecha", "tiempo_id"), "fecha").join(geo_keys, "_geo_key")
     measures = [
         (to_float32(F.col(m)) if m in spec.float_measures else F.col(m)).alias(m) for m in spec.measures
     ]
@@ -92,12 +90,12 @@ def fact_table(valid: DataFrame, dim_time: DataFrame, dim_geo: DataFrame, spec:
 
 def star_join(fact: DataFrame, dim_time: DataFrame, dim_geo: DataFrame, dim_service: DataFrame, spec: FeedSpec) -> DataFrame:
     """Each fact row with its date parts, geography label, service id and name,
-    and measures.  The two small dimensions are broadcast after a size check;
-    the service dimension too when it is small enough, else the join shuffles
-    and adaptive execution splits the partition of a hot service id."""
-    t = broadcast_if_small(dim_time.select("tiempo_id", "fecha", "mes", "anio"))
-    g = broadcast_if_small(dim_geo.select("geografia_id", F.col("nombre_geografia").alias("geografia")))
-    s = broadcast_if_small(dim_service.select("servicio_n1_id", F.col("nombre_servicio").alias("service1_name")))
+    and measures.  Dimensions that passed the broadcast size check arrive
+    marked for broadcast; a service dimension beyond the bound is joined by a
+    shuffle, where adaptive execution splits the partition of a hot service id."""
+    t = dim_time.select("tiempo_id", "fecha", "mes", "anio")
+    g = dim_geo.select("geografia_id", F.col("nombre_geografia").alias("geografia"))
+    s = dim_service.select("servicio_n1_id", F.col("nombre_servicio").alias("service1_name"))
     joined = fact.join(t, "tiempo_id").join(g, "geografia_id").join(s, "servicio_n1_id")
     return joined.select(
         "fecha",
@@ -163,9 +161,9 @@ def star_audit(dim_time: DataFrame, dim_geo: DataFrame, dim_service: DataFrame,
     )
 
     keys = ["tiempo_id", "geografia_id", "servicio_n1_id"]
-    t = broadcast_if_small(dim_time.select("tiempo_id", F.lit(True).alias("_t")).distinct())
-    g = broadcast_if_small(dim_geo.select("geografia_id", F.lit(True).alias("_g")).distinct())
-    s = broadcast_if_small(dim_service.select("servicio_n1_id", F.lit(True).alias("_s")).distinct())
+    t = dim_time.select("tiempo_id", F.lit(True).alias("_t")).distinct()
+    g = dim_geo.select("geografia_id", F.lit(True).alias("_g")).distinct()
+    s = dim_service.select("servicio_n1_id", F.lit(True).alias("_s")).distinct()
     checked = fact.select(*keys).join(t, "tiempo_id", "left").join(g, "geografia_id", "left").join(s, "servicio_n1_id", "left")
     missing = (
         (F.col("tiempo_id").isNotNull() & F.col("_t").isNull())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, kpis, star
+from ..operators.joins import broadcast_if_small
 from ..session import checkpoint_dir, new_run_id, store_root
 from ..sources.store import TableStore, Version
 
@@ -77,12 +78,14 @@ class FeedJob:
         return None if self.delivery is None else self.delivery[0]
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a dimension (or checkpoint it) and mark it for broadcast when its
+        row count passes the check; the mark carries through later projections."""
         if self.version_path is None:
             checkpoint_dir(self.spark)
-            return df.checkpoint(eager=True)
+            return broadcast_if_small(df.checkpoint(eager=True))
         path = f"{self.version_path}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return broadcast_if_small(self.spark.read.parquet(path))
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -151,7 +154,7 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
-@dataclass(frozen=True)
+@dataclass
 class Publication:
     """The tables of one published load, read back from its version folder."""
 
@@ -162,13 +165,21 @@ class Publication:
     def table(self, name: str) -> DataFrame:
         return self.version.read(self.spark, name)
 
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension table, marked for broadcast when it passes the size check."""
+        return broadcast_if_small(self.table(name))
+
     @property
     def kpis(self) -> DataFrame:
         return self.table(KPIS)
 
     def star_rows(self) -> DataFrame:
         return star.star_join(
-            self.table(FACT), self.table(DIM_TIME), self.table(DIM_GEO), self.table(DIM_SERVICE), self.spec
+            self.table(FACT),
+            self.dimension(DIM_TIME),
+            self.dimension(DIM_GEO),
+            self.dimension(DIM_SERVICE),
+            self.spec,
         )
 
     def security_scores(self) -> DataFrame:

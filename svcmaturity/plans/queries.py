@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
+from ..session import store_root
 from ..sources.tables import read_deliveries, read_feed_rows
 from . import feed_job as fj
 
@@ -29,19 +30,35 @@ FILTER_DATE = dt.date(2025, 6, 1)
 # ---------------------------------------------------------------- plumbing
 
 
-def publication(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Publication | None:
+# Publications made or found by this process, by (store, folder, feed).
+_PUBLISHED: dict[tuple[str, str, str], fj.Publication] = {}
+
+
+def _current_deliveries(spark: SparkSession, tables_dir: str) -> dict[str, tuple]:
+    """Each feed's current delivery ``(delivery_id, arrived_at)``, in one small job over the listing."""
+    rows = audit_ops.current_deliveries(read_deliveries(spark, tables_dir)).collect()
+    return {r["feed"]: (r["delivery_id"], r["arrived_at"]) for r in rows}
+
+
+def publication(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None) -> fj.Publication | None:
     """The feed's published load of this folder's current delivery, running the
     full refresh when none is published yet; None when no delivery is accepted."""
-    deliveries = read_deliveries(spark, tables_dir)
-    delivery = audit_ops.current_delivery_of(deliveries, spec)
+    current = _current_deliveries(spark, tables_dir) if current is None else current
+    delivery = current.get(spec.name)
     if delivery is None:
         return None
-    pub = fj.current_publication(spark, spec, source=tables_dir)
-    if pub is not None and pub.version.delivery_id == delivery[0]:
+    key = (store_root(spark), tables_dir, spec.name)
+    pub = _PUBLISHED.get(key)
+    if pub is None or pub.version.delivery_id != delivery[0]:
+        pub = fj.current_publication(spark, spec, source=tables_dir)
+    if pub is None or pub.version.delivery_id != delivery[0]:
+        deliveries = read_deliveries(spark, tables_dir)
+        rows = read_feed_rows(spark, tables_dir, spec)
+        pub = fj.full_refresh(spark, spec, deliveries, rows, source=tables_dir, delivery=delivery)
+    else:
         pub.kpis.createOrReplaceTempView(spec.kpi_view)
-        return pub
-    rows = read_feed_rows(spark, tables_dir, spec)
-    return fj.full_refresh(spark, spec, deliveries, rows, source=tables_dir, delivery=delivery)
+    _PUBLISHED[key] = pub
+    return pub
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -63,19 +80,26 @@ def _kpi_schema(spec: FeedSpec) -> str:
     return ", ".join(cols)
 
 
-def feed_kpis(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
+def feed_kpis(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None) -> DataFrame:
     """The feed's published KPI rows (empty when no delivery is accepted)."""
-    pub = publication(spark, tables_dir, spec)
+    pub = publication(spark, tables_dir, spec, current)
     if pub is None:
         return _empty(spark, _kpi_schema(spec))
     return pub.kpis
 
 
+def _all_kpis(spark: SparkSession, tables_dir: str) -> list[tuple[FeedSpec, DataFrame]]:
+    """Every feed with its published KPI rows, resolving the current deliveries once."""
+    current = _current_deliveries(spark, tables_dir)
+    return [(spec, feed_kpis(spark, tables_dir, spec, current)) for spec in FEEDS]
+
+
 def _per_feed(spark: SparkSession, tables_dir: str, build, feeds=FEEDS) -> DataFrame:
     """Union of ``build(spec, publication)`` over the feeds that have a publication."""
     frames = []
+    current = _current_deliveries(spark, tables_dir)
     for spec in feeds:
-        pub = publication(spark, tables_dir, spec)
+        pub = publication(spark, tables_dir, spec, current)
         if pub is not None:
             frames.append(build(spec, pub))
     return _union(frames)
@@ -254,7 +278,7 @@ def ci_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI rows of both feeds with their certification level: what every report reads."""
-    return portfolio.kpi_levels([(spec, feed_kpis(spark, tables_dir, spec)) for spec in FEEDS])
+    return portfolio.kpi_levels(_all_kpis(spark, tables_dir))
 
 
 # --------------------------------------------------------------- portfolio
@@ -299,7 +323,7 @@ def kpi_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First page (10 rows) of each feed's KPI listing with its total row count."""
-    return _union([portfolio.kpi_page(feed_kpis(spark, tables_dir, spec), spec) for spec in FEEDS])
+    return _union([portfolio.kpi_page(k, spec) for spec, k in _all_kpis(spark, tables_dir)])
 
 
 # --------------------------------------------------------------- drill-down
@@ -318,7 +342,7 @@ def current_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_month_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([drilldown.service_month_kpis(feed_kpis(spark, tables_dir, s), s) for s in FEEDS])
+    return _union([drilldown.service_month_kpis(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
 def latest_service_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,11 +360,11 @@ def month_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([drilldown.metric_trends(feed_kpis(spark, tables_dir, s), s) for s in FEEDS])
+    return _union([drilldown.metric_trends(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
 def formatted_kpi_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([export.formatted_kpis(feed_kpis(spark, tables_dir, s), s) for s in FEEDS])
+    return _union([export.formatted_kpis(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
 # --------------------------------------------------------------- monitoring
@@ -363,7 +387,7 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([monitoring.kpi_null_profile(feed_kpis(spark, tables_dir, s), s) for s in FEEDS])
+    return _union([monitoring.kpi_null_profile(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
 def security_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,7 +420,7 @@ def distinct_services_estimate(spark: SparkSession, tables_dir: str) -> DataFram
 
 def geography_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_feed(
-        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(_valid(pub), pub.table(fj.DIM_GEO), spec)
+        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(_valid(pub), pub.dimension(fj.DIM_GEO), spec)
     )
 
 
