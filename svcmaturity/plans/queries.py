@@ -346,7 +346,7 @@ def service_month_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_service_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.latest_service_kpis(service_month_kpis(spark, tables_dir))
+    return _union([drilldown.latest_service_kpis(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
 def available_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,8 +355,7 @@ def available_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest-month KPI values of every series against June 2025."""
-    month_kpis = service_month_kpis(spark, tables_dir)
-    return drilldown.month_comparison(month_kpis, drilldown.latest_service_kpis(month_kpis), COMPARISON_MONTH)
+    return _union([drilldown.month_comparison(k, s, COMPARISON_MONTH) for s, k in _all_kpis(spark, tables_dir)])
 
 
 def metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:

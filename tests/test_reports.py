@@ -80,12 +80,12 @@ def test_service_month_kpis_show_missing_as_zero(spark):
         "fecha date, geografia string, service1_name string, rfo_ok_pct double, dep_pct double, adopcion_sn2_pct double, "
         "calidad_features_pct double, seguridad_pct int, adopcion_total_pct double",
     )
-    month = drilldown.service_month_kpis(kpis, PRACTITIONER)
-    latest = drilldown.latest_service_kpis(month).collect()
+    latest = drilldown.latest_service_kpis(kpis, PRACTITIONER).collect()
     assert {r["month"] for r in latest} == {dt.date(2025, 6, 1)}
     assert all(r["value"] == 0.0 for r in latest) and len(latest) == 5
     assert latest[0]["month_label"] == "Junio 2025"
-    cmp = {r["metric"]: (r["current"], r["compared"]) for r in drilldown.month_comparison(month, drilldown.latest_service_kpis(month), dt.date(2025, 5, 1)).collect()}
+    cmp = {r["metric"]: (r["current"], r["compared"]) for r in drilldown.month_comparison(kpis, PRACTITIONER, dt.date(2025, 5, 1)).collect()}
+    assert len(drilldown.service_month_kpis(kpis, PRACTITIONER).collect()) == 10
     assert cmp["rfo_ok_pct"] == (0.0, 80.0) and cmp["dep_pct"] == (0.0, 0.0)
 
 
