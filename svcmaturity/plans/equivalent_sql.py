@@ -107,9 +107,9 @@ FROM c
 """
 
 
-def _chain(spec: FeedSpec) -> str:
-    """CTEs ``<p>_cur`` .. ``<p>_kpis`` of one feed."""
-    p = spec.short
+def _chain(spec: FeedSpec, prefix: str | None = None, pick: int = 1) -> str:
+    """CTEs ``<p>_cur`` .. ``<p>_kpis`` of one feed; ``pick`` 2 takes the accepted delivery before the newest."""
+    p = prefix or spec.short
     clean_cols = ",\n    ".join(f"{_value(c.kind, c.raw, spec.long_month_names)} AS {c.clean}" for c in spec.kept)
     measures = ", ".join(spec.measures)
     fact_measures = ", ".join(f"CAST({m} AS FLOAT) AS {m}" if m in spec.float_measures else m for m in spec.measures)
@@ -160,7 +160,7 @@ def _chain(spec: FeedSpec) -> str:
 {p}_cur AS (
   SELECT d.feed, d.delivery_id, d.arrived_at FROM deliveries d JOIN {p}_audit a USING (delivery_id)
   WHERE a.ok AND d.feed = '{spec.name}'
-  ORDER BY d.arrived_at DESC, d.delivery_id DESC LIMIT 1),
+  ORDER BY d.arrived_at DESC, d.delivery_id DESC LIMIT 1 OFFSET {pick - 1}),
 {p}_bronze AS (SELECT * FROM {spec.raw_table} WHERE delivery_id IN (SELECT delivery_id FROM {p}_cur)),
 {p}_clean AS (
   SELECT
@@ -570,7 +570,6 @@ SELECT g.feed, g.geografia, g.service1_name, l.month AS latest_month, l.avg_adop
 FROM gaps g LEFT JOIN last l USING (feed, geografia, service1_name)"""
 )
 
-STAR_AUDIT_SQL = None  # covered by the star tables themselves; see tests
 
 
 def _spellings(spec: FeedSpec) -> str:
@@ -631,7 +630,78 @@ REPEATED_SERVICE_MONTHS_SQL = (
     _with(_chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION)) + "\n" + _repeated(PRACTITIONER) + "\nUNION ALL\n" + _repeated(CONTINUOUS_INTEGRATION)
 )
 
-KPI_PAGE_SQL = None  # ties in the page order make the rows interchangeable; tested by invariants
+
+
+def _page(spec: FeedSpec) -> str:
+    order = ", ".join(f"{k} ASC NULLS LAST" for k in spec.kpi_names + ("adopcion_total_pct",))
+    return (
+        f"SELECT '{spec.name}' AS feed, CAST(position AS INTEGER) AS position, strftime(fecha, '%Y-%m-%d') AS fecha, geografia, "
+        f"service1_name, adopcion_total_pct, total_rows FROM (SELECT *, row_number() OVER (ORDER BY fecha DESC NULLS FIRST, "
+        f"geografia ASC NULLS LAST, service1_name ASC NULLS LAST, {order}) AS position, count(*) OVER () AS total_rows "
+        f"FROM {spec.short}_kpis) WHERE position <= 10"
+    )
+
+
+KPI_PAGE_SQL = (
+    _with(_chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION)) + "\n" + _page(PRACTITIONER) + "\nUNION ALL\n" + _page(CONTINUOUS_INTEGRATION)
+)
+
+
+def _audit(spec: FeedSpec) -> str:
+    p = spec.short
+    f = f"'{spec.name}'"
+    dup = "(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} GROUP BY {k} HAVING count(*) > 1))"
+    rows = [
+        f"SELECT {f} AS feed, 'dim_tiempo' AS \"table\", 'not_null' AS rule, (SELECT count(*) FROM {p}_dt WHERE tiempo_id IS NULL OR fecha IS NULL) AS violations",
+        f"SELECT {f}, 'dim_tiempo', 'primary_key', " + dup.format(t=f"{p}_dt", k="tiempo_id"),
+        f"SELECT {f}, 'dim_geografia', 'not_null', (SELECT count(*) FROM {p}_dg WHERE geografia_id IS NULL OR nombre_geografia IS NULL)",
+        f"SELECT {f}, 'dim_geografia', 'primary_key', " + dup.format(t=f"{p}_dg", k="geografia_id"),
+        f"SELECT {f}, 'dim_geografia', 'name_length', (SELECT count(*) FROM {p}_dg WHERE length(nombre_geografia) > 200)",
+        f"SELECT {f}, 'dim_servicio_n1', 'not_null', (SELECT count(*) FROM {p}_ds WHERE servicio_n1_id IS NULL)",
+        f"SELECT {f}, 'dim_servicio_n1', 'primary_key', " + dup.format(t=f"{p}_ds", k="servicio_n1_id"),
+        f"SELECT {f}, 'dim_servicio_n1', 'name_length', (SELECT count(*) FROM {p}_ds WHERE coalesce(length(nombre_servicio) > 200, false) "
+        "OR coalesce(length(nombre_uol1) > 200, false) OR coalesce(length(nombre_uol2) > 200, false))",
+        f"SELECT {f}, 'fact', 'not_null', (SELECT count(*) FROM {p}_fact WHERE tiempo_id IS NULL OR geografia_id IS NULL OR servicio_n1_id IS NULL)",
+        f"SELECT {f}, 'fact', 'foreign_key', (SELECT count(*) FROM {p}_fact f WHERE (tiempo_id IS NOT NULL AND tiempo_id NOT IN (SELECT tiempo_id FROM {p}_dt)) "
+        f"OR (geografia_id IS NOT NULL AND geografia_id NOT IN (SELECT geografia_id FROM {p}_dg)) "
+        f"OR (servicio_n1_id IS NOT NULL AND servicio_n1_id NOT IN (SELECT servicio_n1_id FROM {p}_ds)))",
+        f"SELECT {f}, 'fact', 'repeated_grain', " + dup.format(t=f"{p}_fact", k="tiempo_id, geografia_id, servicio_n1_id"),
+    ]
+    if spec.id_max_length is not None:
+        rows.append(f"SELECT {f}, 'dim_servicio_n1', 'id_length', (SELECT count(*) FROM {p}_ds WHERE length(servicio_n1_id) > {spec.id_max_length})")
+    return "\nUNION ALL\n".join(rows)
+
+
+STAR_AUDIT_SQL = (
+    _with(_chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION)) + "\n" + _audit(PRACTITIONER) + "\nUNION ALL\n" + _audit(CONTINUOUS_INTEGRATION)
+)
+
+
+def _snapshot(spec: FeedSpec) -> str:
+    p = spec.short
+    tup = "(" + ", ".join(spec.measures) + ")"
+    key = "CAST(date_trunc('month', fecha) AS DATE) AS m, upper(geografia) AS g, service1_id AS i"
+    return f"""
+SELECT '{spec.name}' AS feed, status, count(*) AS n_keys FROM (
+  SELECT CASE WHEN p.m IS NULL THEN 'added' WHEN c.m IS NULL THEN 'removed'
+              WHEN c.tuples IS NOT DISTINCT FROM p.tuples THEN 'same' ELSE 'changed' END AS status
+  FROM (SELECT {key}, list({tup} ORDER BY {tup}) AS tuples FROM {p}_valid GROUP BY ALL) c
+  FULL OUTER JOIN (SELECT {key}, list({tup} ORDER BY {tup}) AS tuples FROM {p}prev_valid GROUP BY ALL) p
+  ON c.m = p.m AND c.g = p.g AND c.i = p.i)
+GROUP BY ALL"""
+
+
+SNAPSHOT_CHANGES_SQL = (
+    _with(
+        _chain(PRACTITIONER),
+        _chain(CONTINUOUS_INTEGRATION),
+        _chain(PRACTITIONER, "pracprev", 2),
+        _chain(CONTINUOUS_INTEGRATION, "ciprev", 2),
+    )
+    + _snapshot(PRACTITIONER)
+    + "\nUNION ALL\n"
+    + _snapshot(CONTINUOUS_INTEGRATION)
+)
 
 PRAC_REFRESH_ON_ARRIVAL_SQL = PRAC_KPIS_SQL
 CI_REFRESH_ON_ARRIVAL_SQL = CI_KPIS_SQL
