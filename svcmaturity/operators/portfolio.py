@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..feeds import FEEDS, TOTAL, FeedSpec
 from ..functions.periods import iso_date_text
 from ..functions.scoring import LEVEL_1, LEVEL_2, LEVEL_3, LEVELS, NOT_CERTIFIED, certification_level
+from .ordering import grouped_positions
 
 LEVEL_COLUMNS = (("level_3", LEVEL_3), ("level_2", LEVEL_2), ("level_1", LEVEL_1), ("no_certificado", NOT_CERTIFIED))
 
@@ -88,7 +89,7 @@ def portfolio_summary(levels: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> D
 
 
 def _positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+    return grouped_positions(df, keys, order, name).withColumn(name, F.col(name).cast("int"))
 
 
 def filter_options(levels: DataFrame) -> DataFrame:
@@ -100,10 +101,12 @@ def filter_options(levels: DataFrame) -> DataFrame:
         F.expr("stack(3, 'geografia', geografia, 'service1_name', service1_name, 'fecha', date_format(fecha, 'yyyy-MM-dd')) AS (kind, value)"),
     )
     distinct = values.where(F.col("value").isNotNull()).distinct()
-    w_asc = Window.partitionBy("feed", "kind").orderBy(F.col("value").asc())
-    w_desc = Window.partitionBy("feed", "kind").orderBy(F.col("value").desc())
-    position = F.when(F.col("kind") == "fecha", F.row_number().over(w_desc)).otherwise(F.row_number().over(w_asc))
-    return distinct.select("feed", "kind", "value", position.cast("int").alias("position"))
+    # Dates number newest first: sort on a descending key for that kind only.
+    sort_key = F.when(F.col("kind") == "fecha", F.lit(None)).otherwise(F.col("value"))
+    date_key = F.when(F.col("kind") == "fecha", F.col("value"))
+    keyed = distinct.withColumn("_asc", sort_key).withColumn("_desc", date_key)
+    numbered = _positions(keyed, ["feed", "kind"], [F.col("_desc").desc(), F.col("_asc").asc()])
+    return numbered.select("feed", "kind", "value", "position")
 
 
 def geography_list(levels: DataFrame) -> DataFrame:

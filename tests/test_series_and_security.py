@@ -107,3 +107,20 @@ def test_previous_row_ignores_gaps(spark):
     )
     out = security_scores(df, PRACTITIONER).orderBy("fecha").collect()
     assert out[-1]["seguridad_pct"] == 50
+
+
+def test_grouped_positions_match_row_number(spark):
+    from svcmaturity.operators.ordering import grouped_positions, sorted_with_positions
+
+    rnd = random.Random(7)
+    # One hot group holds most rows, so it spans many sorted partitions.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.randint(0, 500)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(9)
+    got = grouped_positions(df, ["g"], [F.col("v").asc()])
+    w = Window.partitionBy("g").orderBy("v")
+    expected = df.select("g", "v", F.row_number().over(w).alias("position"))
+    # Equal values may swap positions, so compare the value at each position.
+    assert sorted(got.select("g", "position", "v").collect()) == sorted(expected.select("g", "position", "v").collect())
+    _, numbered = sorted_with_positions(df, [F.col("v").asc(), F.col("g").asc_nulls_first()])
+    positions = [r["position"] for r in numbered.collect()]
+    assert sorted(positions) == list(range(1, 3001))
