@@ -120,7 +120,9 @@ def test_grouped_positions_match_row_number(spark):
     w = Window.partitionBy("g").orderBy("v")
     expected = df.select("g", "v", F.row_number().over(w).alias("position"))
     # Equal values may swap positions, so compare the value at each position.
-    assert sorted(got.select("g", "position", "v").collect()) == sorted(expected.select("g", "position", "v").collect())
+    assert sorted(got.select("g", "position", "v").collect(), key=repr) == sorted(
+        expected.select("g", "position", "v").collect(), key=repr
+    )
     _, numbered = sorted_with_positions(df, [F.col("v").asc(), F.col("g").asc_nulls_first()])
     positions = [r["position"] for r in numbered.collect()]
     assert sorted(positions) == list(range(1, 3001))
