@@ -181,6 +181,24 @@ def kpi_filter(
     return out
 
 
+def filter_month(df: DataFrame, month: str) -> DataFrame:
+    """Rows of one ``yyyy-MM`` month, whatever the day: a half-open date range,
+    so the condition reaches the Parquet scan as two pushed filters."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    after = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
+    return df.where((F.col("fecha") >= F.lit(first)) & (F.col("fecha") < F.lit(after)))
+
+
+def row_count(
+    levels: DataFrame,
+    geografia: str | None = None,
+    service1_name: str | None = None,
+    fecha: dt.date | str | None = None,
+) -> DataFrame:
+    """The filtered row count that accompanies a page of the KPI listing, per feed."""
+    return kpi_filter(levels, geografia, service1_name, fecha).groupBy("feed").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def kpi_page(kpis: DataFrame, spec: FeedSpec, page: int = 1, limit: int = 10) -> DataFrame:
     """One page of a feed's KPI listing: newest first, then geography and
     service ascending, then the KPI columns ascending (NULL last ascending,

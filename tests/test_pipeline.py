@@ -119,3 +119,15 @@ def test_plans_read_one_delivery_and_stay_on_the_jvm(spark, small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "SinglePartition" not in text
+
+
+def test_silver_csv_round_trip(spark, small):
+    from svcmaturity.sources.tables import read_silver_csv
+
+    queries.ci_silver_export(spark, small)
+    pub = queries.publication(spark, small, CONTINUOUS_INTEGRATION)
+    back = read_silver_csv(spark, pub.version.table_path("silver_csv"), CONTINUOUS_INTEGRATION)
+    silver = pub.table(fj.SILVER).select(*CONTINUOUS_INTEGRATION.clean_columns)
+    assert back.schema == silver.schema
+    # CSV writes empty text as NULL and keeps every other value.
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, silver.collect()))

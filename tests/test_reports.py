@@ -130,3 +130,40 @@ def test_quantiles_within_rank_error(spark):
     got = monitoring.adoption_quantiles(levels_of(spark, values)).collect()[0]
     assert got["n"] == 1000
     assert abs(got["p50"] - 500) <= 10 and abs(got["p90"] - 900) <= 10
+
+
+def test_metric_allow_list_and_month_filter(spark):
+    import pytest
+
+    kpis = spark.createDataFrame(
+        [
+            (dt.date(2025, 6, 1), "G", "S", 80.0, None, 50.0, 10.0, 100, 70.0),
+            (dt.date(2025, 6, 25), "G", "S", 60.0, None, 50.0, 10.0, 100, 70.0),
+            (dt.date(2025, 7, 1), "G", "S", None, None, 50.0, 10.0, 100, 70.0),
+        ],
+        "fecha date, geografia string, service1_name string, rfo_ok_pct double, dep_pct double, adopcion_sn2_pct double, "
+        "calidad_features_pct double, seguridad_pct int, adopcion_total_pct double",
+    )
+    with pytest.raises(ValueError):
+        drilldown.select_metric(kpis, PRACTITIONER, "fecha")
+    assert drilldown.select_metric(kpis, PRACTITIONER, "dep_pct").count() == 0
+    trend = drilldown.metric_trend(kpis, PRACTITIONER, "rfo_ok_pct").collect()
+    assert [(r["month"], r["avg_adoption"]) for r in trend] == [(dt.date(2025, 6, 1), 70.0)]
+    assert portfolio.filter_month(kpis, "2025-06").count() == 2
+    assert portfolio.filter_month(kpis, "2025-12").count() == 0
+    levels = levels_of(spark, [80.0, None], geo="ANDES NORTE")
+    assert [(r["feed"], r["n_rows"]) for r in portfolio.row_count(levels, "ANDES NORTE").collect()] == [("practitioner", 2)]
+
+
+def test_display_aliases(spark):
+    from svcmaturity.operators.export import DISPLAY_ALIASES, formatted_kpis
+
+    kpis = spark.createDataFrame(
+        [(dt.date(2025, 6, 1), "COMMERCIAL CLIENT SOLUTIONS", None, 80.0, None, 50.0, 10.0, 100, 70.0)],
+        "fecha date, geografia string, service1_name string, rfo_ok_pct double, dep_pct double, adopcion_sn2_pct double, "
+        "calidad_features_pct double, seguridad_pct int, adopcion_total_pct double",
+    )
+    rows = formatted_kpis(kpis, PRACTITIONER, DISPLAY_ALIASES).collect()
+    assert {r["geografia"] for r in rows} == {"COMM CLIENT SOLUTIONS"}
+    assert {r["service1_name"] for r in rows} == {"-"}
+    assert sorted(r["text"] for r in rows) == ["-", "10.00%", "100.00%", "50.00%", "70.00%", "80.00%"]
