@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import TOTAL, FeedSpec
 from ..functions.periods import month_start
-from ..functions.scoring import certification_level
+from ..functions.scoring import LEVEL_FLOORS, certification_level
 from .drilldown import SERIES, current_standing, running_trend_mean
 from .portfolio import LEVEL_COLUMNS, exact_mean
 
@@ -119,3 +119,48 @@ def distinct_services(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("service1_id", rsd).cast("bigint").alias("est_services"),
     )
+
+
+def level_gap(trend: DataFrame) -> DataFrame:
+    """Per series, its latest trend mean, level, the next level up and the
+    points the mean still needs to reach it (NULL at the top level)."""
+    standing = current_standing(trend)
+    next_level = None
+    next_floor = None
+    # Walk the floors from the top: the next level is the lowest floor above the mean.
+    for level, floor in LEVEL_FLOORS:
+        cond = F.col("avg_adoption") < F.lit(floor)
+        next_level = F.when(cond, F.lit(level)) if next_level is None else F.when(cond, F.lit(level)).otherwise(next_level)
+        next_floor = F.when(cond, F.lit(float(floor))) if next_floor is None else F.when(cond, F.lit(float(floor))).otherwise(next_floor)
+    return standing.select(
+        *SERIES,
+        "month",
+        "avg_adoption",
+        "level",
+        next_level.alias("next_level"),
+        F.round(next_floor - F.col("avg_adoption"), 2).alias("points_to_next"),
+    )
+
+
+def kpi_contributions(kpis: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Each KPI row's adoption total split by component: the component's value,
+    weight and points contributed, ``value * weight / sum of the weights of the
+    row's non-NULL components``, so the points of a row add up to its
+    unrounded total.  NULL components contribute nothing and show NULL points."""
+    present = F.lit(0)
+    for k in spec.kpis:
+        present = present + F.when(F.col(k.name).isNotNull(), F.lit(k.weight)).otherwise(F.lit(0))
+    entries = ", ".join(f"'{k.name}', CAST(`{k.name}` AS DOUBLE), {k.weight}" for k in spec.kpis)
+    long = kpis.withColumn("_w", present).selectExpr(
+        "fecha", "geografia", "service1_name", "_w", f"stack({len(spec.kpis)}, {entries}) AS (metric, value, weight)"
+    )
+    return long.select(
+        F.lit(spec.name).alias("feed"),
+        "fecha",
+        "geografia",
+        "service1_name",
+        "metric",
+        "value",
+        F.col("weight").cast("int").alias("weight"),
+        F.when(F.col("_w") > 0, F.col("value") * F.col("weight") / F.col("_w")).alias("points"),
+    )

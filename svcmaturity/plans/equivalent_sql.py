@@ -705,3 +705,31 @@ SNAPSHOT_CHANGES_SQL = (
 
 PRAC_REFRESH_ON_ARRIVAL_SQL = PRAC_KPIS_SQL
 CI_REFRESH_ON_ARRIVAL_SQL = CI_KPIS_SQL
+
+LEVEL_GAP_SQL = CURRENT_STANDING_SQL.replace(
+    f"SELECT feed, geografia, service1_name, month, avg_adoption, {_LEVEL_OF_AVG} AS level",
+    f"SELECT feed, geografia, service1_name, month, avg_adoption, {_LEVEL_OF_AVG} AS level, "
+    "CASE WHEN avg_adoption < 70 THEN 'LEVEL 1' WHEN avg_adoption < 80 THEN 'LEVEL 2' WHEN avg_adoption < 90 THEN 'LEVEL 3' END AS next_level, "
+    + _round2("CASE WHEN avg_adoption < 70 THEN 70 - avg_adoption WHEN avg_adoption < 80 THEN 80 - avg_adoption "
+              "WHEN avg_adoption < 90 THEN 90 - avg_adoption END")
+    + " AS points_to_next",
+)
+
+
+def _contributions(spec: FeedSpec) -> str:
+    present = " + ".join(f"CASE WHEN {k.name} IS NOT NULL THEN {k.weight} ELSE 0 END" for k in spec.kpis)
+    return "\nUNION ALL\n".join(
+        f"SELECT '{spec.name}' AS feed, fecha, geografia, service1_name, '{k.name}' AS metric, CAST({k.name} AS DOUBLE) AS value, "
+        f"{k.weight} AS weight, CASE WHEN ({present}) > 0 THEN CAST({k.name} AS DOUBLE) * {k.weight} / ({present}) END AS points "
+        f"FROM {spec.short}_kpis"
+        for k in spec.kpis
+    )
+
+
+KPI_CONTRIBUTIONS_SQL = (
+    _with(_chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION))
+    + "\n"
+    + _contributions(PRACTITIONER)
+    + "\nUNION ALL\n"
+    + _contributions(CONTINUOUS_INTEGRATION)
+)

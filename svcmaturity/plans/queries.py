@@ -398,6 +398,16 @@ def service_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.service_scorecard(drilldown.monthly_trend(levels), monitoring.series_gaps(levels))
 
 
+def level_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points each series' latest monthly mean needs to reach the next certification level."""
+    return monitoring.level_gap(drilldown.monthly_trend(kpi_levels(spark, tables_dir)))
+
+
+def kpi_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each KPI row's adoption total split into the points of its components."""
+    return _union([monitoring.kpi_contributions(k, s) for s, k in _all_kpis(spark, tables_dir)])
+
+
 def adoption_quantiles_by_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.adoption_quantiles(kpi_levels(spark, tables_dir))
 

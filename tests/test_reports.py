@@ -167,3 +167,17 @@ def test_display_aliases(spark):
     assert {r["geografia"] for r in rows} == {"COMM CLIENT SOLUTIONS"}
     assert {r["service1_name"] for r in rows} == {"-"}
     assert sorted(r["text"] for r in rows) == ["-", "10.00%", "100.00%", "50.00%", "70.00%", "80.00%"]
+
+
+def test_contributions_add_up_to_total(spark):
+    from svcmaturity.operators.monitoring import kpi_contributions
+
+    kpis = spark.createDataFrame(
+        [(dt.date(2025, 6, 1), "G", "S", 80.0, 75.0, 90.0, 66.67, 100, 84.78), (dt.date(2025, 6, 1), "G", "S", None, None, None, None, None, None)],
+        "fecha date, geografia string, service1_name string, rfo_ok_pct double, dep_pct double, adopcion_sn2_pct double, "
+        "calidad_features_pct double, seguridad_pct int, adopcion_total_pct double",
+    )
+    rows = kpi_contributions(kpis, PRACTITIONER).collect()
+    full = [r for r in rows if r["value"] is not None]
+    assert round(sum(r["points"] for r in full), 2) == 84.78
+    assert all(r["points"] is None for r in rows if r["value"] is None)
