@@ -84,7 +84,7 @@ class FeedJob:
             checkpoint_dir(self.spark)
             return broadcast_if_small(df.checkpoint(eager=True))
         path = f"{self.version_path}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return broadcast_if_small(self.spark.read.parquet(path))
 
     @cached_property

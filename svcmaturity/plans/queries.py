@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
-from ..session import store_root
+from ..session import new_run_id, store_root
 from ..sources.tables import read_deliveries, read_feed_rows
 from . import feed_job as fj
 
@@ -167,11 +167,20 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _silver_export(spark, tables_dir, spec, returned) -> DataFrame:
+def export_silver(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> tuple[DataFrame, str]:
+    """Number the feed's published silver rows in text sort order and write them
+    as one headered CSV file into a new export folder; returns the numbered
+    rows and the folder."""
     pub = publication(spark, tables_dir, spec)
     silver = pub.table(fj.SILVER).select(*spec.clean_columns)
     ordered, numbered = export.sorted_with_positions(silver, cleaning.silver_sort_keys(spec))
-    export.write_single_csv(ordered, pub.version.table_path("silver_csv"))
+    folder = f"{pub.version.path}/exports/silver_csv-{new_run_id()}"
+    export.write_single_csv(ordered, folder)
+    return numbered, folder
+
+
+def _silver_export(spark, tables_dir, spec, returned) -> DataFrame:
+    numbered, _ = export_silver(spark, tables_dir, spec)
     return numbered.select("position", *returned)
 
 
@@ -468,7 +477,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _refresh_on_arrival(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
     import hashlib
 
-    from ..session import store_root
+    from ..session import new_run_id, store_root
     from ..sources.store import TableStore
     from ..sources.tables import table_path
     from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival

@@ -50,7 +50,8 @@ class TableStore:
     def version_path(self, feed: str, run_id: str) -> str:
         return f"{self.feed_root(feed)}/versions/{run_id}"
 
-    def write(self, df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    def write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        """Write a table into a version folder; each table of a version is written once."""
         df.write.mode(mode).parquet(path)
 
     def manifest_path(self, feed: str, layer: str) -> str:

@@ -2,8 +2,9 @@
 
 The deliveries listing is read as a file stream; each micro-batch:
 
-1. audits every file of the feed in the batch and records the result under
-   the batch id (a replayed batch overwrites its own record);
+1. audits every file of the feed in the batch and appends the result, with
+   the batch id, to the feed's arrival log (a replayed batch appends the same
+   rows again under its batch id);
 2. picks the newest accepted file of the batch by (arrived_at, delivery_id);
 3. runs the feed's full refresh for it when it is newer than the delivery
    currently published, writing the load under a version folder named after
@@ -56,11 +57,11 @@ def process_batch(
 
 
 def _process(spark, spec, rows, source, store, mine, batch_id) -> None:
-    arrivals = f"{store.feed_root(spec.name)}/_arrivals/batch={batch_id}"
-    audit_ops.header_audit(mine, [spec]).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(arrivals)
-    audited = spark.read.parquet(arrivals)
+    arrivals = f"{store.feed_root(spec.name)}/_arrivals/run={new_run_id()}"
+    audited = audit_ops.header_audit(mine, [spec]).withColumn("batch_id", F.lit(batch_id))
+    audited.write.mode("errorifexists").parquet(arrivals)
     accepted = (
-        mine.join(audited.where("ok").select("delivery_id"), "delivery_id", "left_semi")
+        mine.join(spark.read.parquet(arrivals).where("ok").select("delivery_id"), "delivery_id", "left_semi")
         .orderBy(F.col("arrived_at").desc(), F.col("delivery_id").desc())
         .limit(1)
         .collect()

@@ -58,9 +58,8 @@ def test_failed_load_keeps_published_star(spark, small, tmp_path):
 
 
 def test_silver_export_is_one_sorted_csv(spark, small):
-    numbered = queries.prac_silver_export(spark, small)
-    pub = queries.publication(spark, small, PRACTITIONER)
-    files = glob.glob(os.path.join(pub.version.table_path("silver_csv").replace("file:", ""), "part-*.csv"))
+    numbered, folder = queries.export_silver(spark, small, PRACTITIONER)
+    files = glob.glob(os.path.join(folder.replace("file:", ""), "part-*.csv"))
     assert len(files) == 1
     exported = spark.read.option("header", "true").csv(files[0])
     assert exported.columns == list(PRACTITIONER.clean_columns)
@@ -124,9 +123,9 @@ def test_plans_read_one_delivery_and_stay_on_the_jvm(spark, small):
 def test_silver_csv_round_trip(spark, small):
     from svcmaturity.sources.tables import read_silver_csv
 
-    queries.ci_silver_export(spark, small)
+    _, folder = queries.export_silver(spark, small, CONTINUOUS_INTEGRATION)
     pub = queries.publication(spark, small, CONTINUOUS_INTEGRATION)
-    back = read_silver_csv(spark, pub.version.table_path("silver_csv"), CONTINUOUS_INTEGRATION)
+    back = read_silver_csv(spark, folder, CONTINUOUS_INTEGRATION)
     silver = pub.table(fj.SILVER).select(*CONTINUOUS_INTEGRATION.clean_columns)
     assert back.schema == silver.schema
     # CSV writes empty text as NULL and keeps every other value.
