@@ -125,7 +125,6 @@ def _chain(spec: FeedSpec, prefix: str | None = None, pick: int = 1) -> str:
             kpi_exprs.append(f"seguridad_pct AS {k.name}")
     num = " + ".join(f"coalesce({k.name} * {k.weight}, 0)" for k in spec.kpis)
     den = " + ".join(f"CASE WHEN {k.name} IS NOT NULL THEN {k.weight} ELSE 0 END" for k in spec.kpis)
-    fecha = "CAST(date_trunc('month', t.fecha) AS DATE)" if spec.kpi_day_one else "t.fecha"
     security = ""
     star_src = f"{p}_star"
     if spec is PRACTITIONER:

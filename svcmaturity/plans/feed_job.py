@@ -68,6 +68,8 @@ class FeedJob:
     rows: DataFrame
     delivery: tuple | None = None
     version_path: str | None = None
+    # Silver rows with their date and quarantine reason, when already written.
+    silver_flagged: DataFrame | None = None
 
     def __post_init__(self):
         if self.delivery is None:
@@ -104,6 +106,8 @@ class FeedJob:
 
     @cached_property
     def flagged(self) -> DataFrame:
+        if self.silver_flagged is not None:
+            return self.silver_flagged
         return cleaning.flag_rows(self.clean)
 
     @cached_property
@@ -206,36 +210,34 @@ def full_refresh(
     store = store or TableStore(store_root(spark))
     run_id = run_id or new_run_id()
     version_path = store.version_path(spec.name, run_id)
-    job = FeedJob(spark, spec, deliveries, rows, delivery=delivery, version_path=version_path)
+    landing = FeedJob(spark, spec, deliveries, rows, delivery=delivery, version_path=version_path)
 
-    store.write(job.audit, f"{version_path}/{AUDIT}")
-    if job.delivery is None:
-        raise NoAcceptedDelivery(f"no accepted {spec.name} delivery")
+    def written(df: DataFrame, name: str) -> DataFrame:
+        store.write(df, f"{version_path}/{name}")
+        return spark.read.parquet(f"{version_path}/{name}")
 
-    store.write(spread(spark, job.bronze), f"{version_path}/{BRONZE}")
-    bronze = spark.read.parquet(f"{version_path}/{BRONZE}")
-    job.__dict__["bronze"] = bronze
+    written(landing.audit, AUDIT)
+    if landing.delivery is None:
+        raise NoAcceptedDelivery(f"no accepted {spec.name} delivery")
 
-    store.write(cleaning.clean_rows(bronze, spec), f"{version_path}/{SILVER}")
-    flagged = cleaning.flag_rows(spark.read.parquet(f"{version_path}/{SILVER}"))
-    job.__dict__["flagged"] = flagged
-    store.write(cleaning.quarantined_rows(flagged), f"{version_path}/{QUARANTINE}")
+    bronze = written(spread(spark, landing.bronze), BRONZE)
+    silver = written(cleaning.clean_rows(bronze, spec), SILVER)
+    flagged = cleaning.flag_rows(silver)
+    written(cleaning.quarantined_rows(flagged), QUARANTINE)
 
-    # Dimensions are written by `materialize`, then the fact.
-    job.dim_time, job.dim_geo, job.dim_service
-    store.write(job.fact, f"{version_path}/{FACT}")
-    fact = spark.read.parquet(f"{version_path}/{FACT}")
-
-    store.write(job.star_audit(fact), f"{version_path}/{STAR_AUDIT}")
-    failed = (
-        spark.read.parquet(f"{version_path}/{STAR_AUDIT}")
-        .where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0))
-        .collect()
+    # Dimensions are written by `materialize` when first used, then the fact.
+    job = FeedJob(
+        spark, spec, deliveries, rows, delivery=landing.delivery, version_path=version_path, silver_flagged=flagged
     )
+    job.dim_time, job.dim_geo, job.dim_service
+    fact = written(job.fact, FACT)
+
+    audit = written(job.star_audit(fact), STAR_AUDIT)
+    failed = audit.where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0)).collect()
     if failed:
         raise StarAuditFailed(", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in failed))
 
-    store.write(job.kpis(fact), f"{version_path}/{KPIS}")
+    written(job.kpis(fact), KPIS)
     version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1])
     publication = Publication(spark, spec, version)
     publication.kpis.createOrReplaceTempView(spec.kpi_view)

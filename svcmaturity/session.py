@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def store_root(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain local path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
