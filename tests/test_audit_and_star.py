@@ -18,6 +18,7 @@ def t(h):
 
 
 def listing(spark):
+    # A made-up landing listing for the test: file names, ids and times are invented.
     reordered = CONTINUOUS_INTEGRATION.header[1:2] + CONTINUOUS_INTEGRATION.header[:1] + CONTINUOUS_INTEGRATION.header[2:]
     rows = [
         (10, "continuous_integration", "l/ci/a.csv", "﻿" + CI_HEADER + "\r\n", t(1)),
@@ -72,8 +73,8 @@ def test_spelling_variants_share_one_geography(spark):
     dim_geo = star.geography_dimension(valid)
     assert sorted((r["geografia_id"], r["nombre_geografia"]) for r in dim_geo.collect()) == [(1, "PERU"), (2, "PERÚ")]
     dim_time = star.time_dimension(valid)
-    spec = PRACTITIONER.__class__(**{**PRACTITIONER.__dict__, "columns": PRACTITIONER.columns})
-    fact = star.fact_table(valid.select("*", *[F.lit(None).cast("bigint").alias(m) for m in spec.measures if m != "total_lineas_codigo"]), dim_time, dim_geo, spec)
+    other_measures = [F.lit(None).cast("bigint").alias(m) for m in PRACTITIONER.measures if m != "total_lineas_codigo"]
+    fact = star.fact_table(valid.select("*", *other_measures), dim_time, dim_geo, PRACTITIONER)
     assert fact.count() == 3
     assert sorted(r["geografia_id"] for r in fact.collect()) == [1, 1, 2]
 
