@@ -14,15 +14,37 @@ _COUNTS: dict[tuple, int] = {}
 _MAX_REMEMBERED = 512
 
 
+def _key(side: DataFrame, max_rows: int) -> tuple:
+    return (side.semanticHash(), tuple(sorted(side.inputFiles())), max_rows)
+
+
+def _remember(key: tuple, n: int) -> None:
+    if len(_COUNTS) >= _MAX_REMEMBERED:
+        _COUNTS.clear()
+    _COUNTS[key] = n
+
+
 def _bounded_count(side: DataFrame, max_rows: int) -> int:
-    key = (side.semanticHash(), tuple(sorted(side.inputFiles())), max_rows)
+    key = _key(side, max_rows)
     if key not in _COUNTS:
-        if len(_COUNTS) >= _MAX_REMEMBERED:
-            _COUNTS.clear()
-        _COUNTS[key] = side.limit(max_rows + 1).count()
+        _remember(key, side.limit(max_rows + 1).count())
     return _COUNTS[key]
 
 
+def broadcast_all_if_small(sides: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """:func:`broadcast_if_small` for several sides, counting the unknown ones in one job."""
+    keys = [_key(s, max_rows) for s in sides]
+    todo = [(i, s) for i, (s, k) in enumerate(zip(sides, keys)) if k not in _COUNTS]
+    if todo:
+        counts = None
+        for i, s in todo:
+            part = s.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            _remember(keys[row["i"]], row["n"])
+    return [F.broadcast(s) if _COUNTS[k] <= max_rows else s for s, k in zip(sides, keys)]
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, kpis, star
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_all_if_small
 from ..session import checkpoint_dir, new_run_id, store_root
 from ..sources.store import TableStore, Version
 
@@ -80,14 +80,25 @@ class FeedJob:
         return None if self.delivery is None else self.delivery[0]
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a dimension (or checkpoint it) and mark it for broadcast when its
-        row count passes the check; the mark carries through later projections."""
+        """Write a dimension into the version folder, or checkpoint it."""
         if self.version_path is None:
             checkpoint_dir(self.spark)
-            return broadcast_if_small(df.checkpoint(eager=True))
+            return df.checkpoint(eager=True)
         path = f"{self.version_path}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return broadcast_if_small(self.spark.read.parquet(path))
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(time, geography, service) dimensions, materialised, each marked for
+        broadcast when its row count passes the check (counted in one job); the
+        mark carries through later projections."""
+        dims = [
+            self.materialize(star.time_dimension(self.valid), DIM_TIME),
+            self.materialize(star.geography_dimension(self.valid), DIM_GEO),
+            self.materialize(star.service_dimension(self.valid, self.spec), DIM_SERVICE),
+        ]
+        return tuple(broadcast_all_if_small(dims))
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -118,17 +129,17 @@ class FeedJob:
     def quarantine(self) -> DataFrame:
         return cleaning.quarantined_rows(self.flagged)
 
-    @cached_property
+    @property
     def dim_time(self) -> DataFrame:
-        return self.materialize(star.time_dimension(self.valid), DIM_TIME)
+        return self.dimensions[0]
 
-    @cached_property
+    @property
     def dim_geo(self) -> DataFrame:
-        return self.materialize(star.geography_dimension(self.valid), DIM_GEO)
+        return self.dimensions[1]
 
-    @cached_property
+    @property
     def dim_service(self) -> DataFrame:
-        return self.materialize(star.service_dimension(self.valid, self.spec), DIM_SERVICE)
+        return self.dimensions[2]
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -171,7 +182,7 @@ class Publication:
 
     def dimension(self, name: str) -> DataFrame:
         """A dimension table, marked for broadcast when it passes the size check."""
-        return broadcast_if_small(self.table(name))
+        return broadcast_all_if_small([self.table(name)])[0]
 
     @property
     def kpis(self) -> DataFrame:
@@ -225,11 +236,11 @@ def full_refresh(
     flagged = cleaning.flag_rows(silver)
     written(cleaning.quarantined_rows(flagged), QUARANTINE)
 
-    # Dimensions are written by `materialize` when first used, then the fact.
+    # The dimensions are written first, then the fact that refers to them.
     job = FeedJob(
         spark, spec, deliveries, rows, delivery=landing.delivery, version_path=version_path, silver_flagged=flagged
     )
-    job.dim_time, job.dim_geo, job.dim_service
+    job.dimensions
     fact = written(job.fact, FACT)
 
     audit = written(job.star_audit(fact), STAR_AUDIT)
