@@ -106,10 +106,11 @@ class FeedJob:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        """The current delivery's rows, repeated lines included."""
+        """The chosen delivery's rows, repeated lines included, spread over the
+        cores when the scan yields fewer partitions (see :func:`spread`)."""
         if self.delivery is None:
             raise NoAcceptedDelivery(self.spec.name)
-        return self.rows.where(F.col("delivery_id") == F.lit(self.delivery_id))
+        return spread(self.spark, self.rows.where(F.col("delivery_id") == F.lit(self.delivery_id)))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -231,7 +232,7 @@ def full_refresh(
     if landing.delivery is None:
         raise NoAcceptedDelivery(f"no accepted {spec.name} delivery")
 
-    bronze = written(spread(spark, landing.bronze), BRONZE)
+    bronze = written(landing.bronze, BRONZE)
     silver = written(cleaning.clean_rows(bronze, spec), SILVER)
     flagged = cleaning.flag_rows(silver)
     written(cleaning.quarantined_rows(flagged), QUARANTINE)

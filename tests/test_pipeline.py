@@ -130,3 +130,21 @@ def test_silver_csv_round_trip(spark, small):
     assert back.schema == silver.schema
     # CSV writes empty text as NULL and keeps every other value.
     assert sorted(map(repr, back.collect())) == sorted(map(repr, silver.collect()))
+
+
+def test_stream_replay_publishes_same_rows(spark, small, tmp_path):
+    store = TableStore(str(tmp_path / "store"))
+    rows = read_feed_rows(spark, small, PRACTITIONER)
+    listing = str(tmp_path / "listing")
+    read_deliveries(spark, small).write.parquet(listing)
+    published = []
+    # A second run with a fresh checkpoint replays every delivery into the same store.
+    for attempt in ("first", "replay"):
+        q = refresh_on_arrival(
+            spark, read_deliveries_stream(spark, listing), rows, PRACTITIONER, small, str(tmp_path / attempt), store
+        )
+        q.awaitTermination()
+        published.append(fj.current_publication(spark, PRACTITIONER, source=small, store=store))
+    # The replayed delivery is not newer than the published one, so nothing is replaced.
+    assert published[0].version.path == published[1].version.path
+    assert rows_of(published[0].kpis) == rows_of(published[1].kpis)
