@@ -203,20 +203,20 @@ def kpi_page(kpis: DataFrame, spec: FeedSpec, page: int = 1, limit: int = 10) ->
     """One page of a feed's KPI listing: newest first, then geography and
     service ascending, then the KPI columns ascending (NULL last ascending,
     first descending).  Top-k with an offset, so each task keeps only its
-    best ``page * limit`` rows before the merge."""
+    best ``page * limit`` rows before the merge; the total is one count."""
     if page < 1 or limit < 1:
         raise ValueError("page and limit must be positive")
     order = [F.col("fecha").desc_nulls_first(), F.col("geografia").asc_nulls_last(), F.col("service1_name").asc_nulls_last()]
     order += [F.col(k).asc_nulls_last() for k in spec.kpi_names + (TOTAL,)]
     top = kpis.orderBy(*order).offset((page - 1) * limit).limit(limit)
     numbered = top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * limit).cast("int"))
-    total = kpis.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("feed", F.lit(spec.name))
-    return numbered.withColumn("feed", F.lit(spec.name)).join(total, "feed").select(
-        "feed",
+    total = kpis.count()
+    return numbered.select(
+        F.lit(spec.name).alias("feed"),
         "position",
         iso_date_text(F.col("fecha")).alias("fecha"),
         "geografia",
         "service1_name",
         TOTAL,
-        "total_rows",
+        F.lit(total).cast("bigint").alias("total_rows"),
     )

@@ -119,12 +119,14 @@ def header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's current delivery, landed as its bronze snapshot, with its row count."""
-    deliveries = read_deliveries(spark, tables_dir)
 
     def build(spec, pub):
-        counts = pub.table(fj.BRONZE).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("feed", F.lit(spec.name))
-        return counts.join(audit_ops.current_deliveries(deliveries, [spec]), "feed").select(
-            "feed", "delivery_id", "arrived_at", "n_rows"
+        version = pub.version
+        return pub.table(fj.BRONZE).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(spec.name).alias("feed"),
+            F.lit(version.delivery_id).cast("bigint").alias("delivery_id"),
+            F.lit(version.arrived_at).cast("timestamp").alias("arrived_at"),
+            "n_rows",
         )
 
     return _per_feed(spark, tables_dir, build)

@@ -148,3 +148,20 @@ def test_stream_replay_publishes_same_rows(spark, small, tmp_path):
     # The replayed delivery is not newer than the published one, so nothing is replaced.
     assert published[0].version.path == published[1].version.path
     assert rows_of(published[0].kpis) == rows_of(published[1].kpis)
+
+
+def job_names():
+    import inspect
+
+    return sorted(
+        n
+        for n, f in inspect.getmembers(queries, inspect.isfunction)
+        if f.__module__ == queries.__name__ and not n.startswith("_") and n not in ("publication", "feed_kpis", "export_silver")
+    )
+
+
+@pytest.mark.parametrize("name", job_names())
+def test_job_plans_have_no_python_or_cross_joins(spark, small, name):
+    plan = getattr(queries, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, node
