@@ -61,7 +61,16 @@ def publication(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: d
     return pub
 
 
+def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Publication:
+    pub = publication(spark, tables_dir, spec)
+    if pub is None:
+        raise fj.NoAcceptedDelivery(f"no accepted {spec.name} delivery in {tables_dir}")
+    return pub
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
+    if not frames:
+        raise fj.NoAcceptedDelivery("no feed has an accepted delivery")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -133,7 +142,7 @@ def current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean(spark, tables_dir, spec) -> DataFrame:
-    pub = publication(spark, tables_dir, spec)
+    pub = _required(spark, tables_dir, spec)
     return pub.table(fj.SILVER).select(*spec.clean_columns)
 
 
@@ -173,7 +182,7 @@ def export_silver(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> tuple
     """Number the feed's published silver rows in text sort order and write them
     as one headered CSV file into a new export folder; returns the numbered
     rows and the folder."""
-    pub = publication(spark, tables_dir, spec)
+    pub = _required(spark, tables_dir, spec)
     silver = pub.table(fj.SILVER).select(*spec.clean_columns)
     ordered, numbered = export.sorted_with_positions(silver, cleaning.silver_sort_keys(spec))
     folder = f"{pub.version.path}/exports/silver_csv-{new_run_id()}"
@@ -220,7 +229,7 @@ def ci_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table(spark, tables_dir, spec, name) -> DataFrame:
-    return publication(spark, tables_dir, spec).table(name)
+    return _required(spark, tables_dir, spec).table(name)
 
 
 def prac_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,11 +270,11 @@ def star_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prac_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publication(spark, tables_dir, PRACTITIONER).star_rows()
+    return _required(spark, tables_dir, PRACTITIONER).star_rows()
 
 
 def ci_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publication(spark, tables_dir, CONTINUOUS_INTEGRATION).star_rows()
+    return _required(spark, tables_dir, CONTINUOUS_INTEGRATION).star_rows()
 
 
 # -------------------------------------------------------------------- KPIs
@@ -273,7 +282,7 @@ def ci_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prac_security_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Practitioner security score of every star row with its density inputs."""
-    scores = publication(spark, tables_dir, PRACTITIONER).security_scores()
+    scores = _required(spark, tables_dir, PRACTITIONER).security_scores()
     return scores.select(
         "fecha", "geografia", "service1_id", "service1_name", "density", "previous_density", "change", "seguridad_pct"
     )

@@ -165,3 +165,20 @@ def test_job_plans_have_no_python_or_cross_joins(spark, small, name):
     plan = getattr(queries, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
+
+
+def test_feed_without_accepted_delivery(spark, small, tmp_path):
+    # Copies of the small tables where every continuous-integration file has a rejected suffix.
+    folder = str(tmp_path / "tables")
+    d = read_deliveries(spark, small)
+    renamed = F.when(F.col("feed") == CONTINUOUS_INTEGRATION.name, F.concat(F.col("file_path"), F.lit(".bak"))).otherwise(F.col("file_path"))
+    d.withColumn("file_path", renamed).write.parquet(f"{folder}/deliveries.parquet")
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
+        read_feed_rows(spark, small, spec).write.parquet(f"{folder}/{spec.raw_table}.parquet")
+    summary = {r["feed"]: r for r in queries.certification_summary(spark, folder).collect()}
+    assert set(summary) == {PRACTITIONER.name, CONTINUOUS_INTEGRATION.name}
+    assert summary[CONTINUOUS_INTEGRATION.name]["level_1"] == 0
+    assert {r["feed"] for r in queries.current_delivery(spark, folder).collect()} == {PRACTITIONER.name}
+    assert queries.ci_kpis(spark, folder).count() == 0
+    with pytest.raises(fj.NoAcceptedDelivery):
+        queries.ci_star_join(spark, folder)
