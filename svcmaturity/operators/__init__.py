@@ -1,0 +1 @@
+"""DataFrame steps of the jobs: audit, cleaning, star schema, scoring and reports."""

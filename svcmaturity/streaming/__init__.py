@@ -1,0 +1,5 @@
+"""Refresh on arrival: a restartable stream over the deliveries listing."""
+
+from .arrival import read_deliveries_stream, refresh_on_arrival
+
+__all__ = ["read_deliveries_stream", "refresh_on_arrival"]
