@@ -182,3 +182,12 @@ def test_feed_without_accepted_delivery(spark, small, tmp_path):
     assert queries.ci_kpis(spark, folder).count() == 0
     with pytest.raises(fj.NoAcceptedDelivery):
         queries.ci_star_join(spark, folder)
+
+
+def test_command_line_writes_a_job_result(spark, small, tmp_path):
+    from svcmaturity.__main__ import job_names, main
+
+    assert "certification_summary" in job_names() and "publication" not in job_names()
+    out = str(tmp_path / "summary")
+    assert main(["certification_summary", small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 2
