@@ -101,3 +101,33 @@ def previous_delivery_of(deliveries: DataFrame, spec: FeedSpec):
     if len(ordered) < 2:
         return None
     return ordered[1]["delivery_id"], ordered[1]["arrived_at"]
+
+
+def delivery_history(deliveries: DataFrame, rows_by_feed: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFrame:
+    """Every delivered file with its audit result, its row count in its feed's
+    table (0 when it has none) and whether it is the feed's current delivery.
+
+    Rows are counted per delivery id with map-side partial counts; the listing
+    side has one row per file."""
+    counts = None
+    for spec, rows in rows_by_feed:
+        part = rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("feed", F.lit(spec.name))
+        counts = part if counts is None else counts.unionByName(part)
+    current = current_deliveries(deliveries, [spec for spec, _ in rows_by_feed]).select(
+        "delivery_id", F.lit(True).alias("is_current")
+    )
+    audited = _audited(deliveries, [spec for spec, _ in rows_by_feed])
+    return (
+        audited.join(counts, ["feed", "delivery_id"], "left")
+        .join(current, "delivery_id", "left")
+        .select(
+            "feed",
+            "delivery_id",
+            "file_path",
+            "arrived_at",
+            "ok",
+            "reason",
+            F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"),
+        )
+    )

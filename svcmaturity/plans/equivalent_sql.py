@@ -732,3 +732,15 @@ KPI_CONTRIBUTIONS_SQL = (
     + "\nUNION ALL\n"
     + _contributions(CONTINUOUS_INTEGRATION)
 )
+
+DELIVERY_HISTORY_SQL = (
+    _with(_chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION))
+    + """,
+counts AS (
+  SELECT 'practitioner' AS feed, delivery_id, count(*) AS n FROM prac_raw GROUP BY delivery_id
+  UNION ALL
+  SELECT 'continuous_integration', delivery_id, count(*) FROM ci_raw GROUP BY delivery_id)
+SELECT a.feed, a.delivery_id, d.file_path, d.arrived_at, a.ok, a.reason, coalesce(c.n, 0) AS n_rows,
+  a.delivery_id IN (SELECT delivery_id FROM prac_cur UNION ALL SELECT delivery_id FROM ci_cur) AS is_current
+FROM prac_audit a JOIN deliveries d USING (delivery_id) LEFT JOIN counts c ON c.feed = a.feed AND c.delivery_id = a.delivery_id"""
+)

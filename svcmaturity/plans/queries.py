@@ -126,6 +126,12 @@ def header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_ops.header_audit(read_deliveries(spark, tables_dir))
 
 
+def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file with its audit result, row count and whether it is current."""
+    rows = [(spec, read_feed_rows(spark, tables_dir, spec)) for spec in FEEDS]
+    return audit_ops.delivery_history(read_deliveries(spark, tables_dir), rows)
+
+
 def current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's current delivery, landed as its bronze snapshot, with its row count."""
 

@@ -133,3 +133,18 @@ def test_csv_landing_folder_round_trip(spark, tmp_path):
     ids = {r["delivery_id"] for r in rows.collect()}
     listed = {r["delivery_id"] for r in found.where(F.col("file_path").endswith("p1.csv")).collect()}
     assert ids == listed
+
+
+def test_delivery_history_counts_rows_and_marks_current(spark):
+    d = listing(spark)
+    # Made-up feed rows: two lines for the current file, one for a rejected later file.
+    ci_rows = spark.createDataFrame([(3,), (3,), (9,)], "delivery_id bigint")
+    prac_rows = spark.createDataFrame([(2,)], "delivery_id bigint")
+    got = {
+        r["delivery_id"]: (r["ok"], r["n_rows"], r["is_current"])
+        for r in audit.delivery_history(d, [(PRACTITIONER, prac_rows), (CONTINUOUS_INTEGRATION, ci_rows)]).collect()
+    }
+    assert got[3] == (True, 2, True)
+    assert got[9] == (False, 1, False)
+    assert got[10] == (True, 0, False)
+    assert got[2] == (True, 1, True) and got[1] == (True, 0, False)
