@@ -10,6 +10,7 @@ a report reads the KPI view the last load published.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
 from ..session import new_run_id, store_root
-from ..sources.tables import read_deliveries, read_feed_rows
+from ..sources.store import TableStore
+from ..sources.tables import read_deliveries, read_feed_rows, table_path
+from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival
 from . import feed_job as fj
 
 COMPARISON_MONTH = dt.date(2025, 6, 1)
@@ -492,13 +495,6 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refresh_on_arrival(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
-    import hashlib
-
-    from ..session import new_run_id, store_root
-    from ..sources.store import TableStore
-    from ..sources.tables import table_path
-    from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival
-
     store = TableStore(store_root(spark))
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     checkpoint = f"{store.feed_root(spec.name)}/_stream_checkpoints/{key}"
