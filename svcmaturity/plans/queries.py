@@ -442,15 +442,15 @@ def adoption_quantiles_by_geography(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def distinct_services_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monitoring.distinct_services(
-        _per_feed(
-            spark,
-            tables_dir,
-            lambda spec, pub: pub.star_rows().select(
-                F.lit(spec.name).alias("feed"), "fecha", F.col("service1_id").cast("string").alias("service1_id")
-            ),
+    """Distinct services per feed and month, estimated from the fact rows and their dates."""
+
+    def build(spec, pub):
+        dates = pub.dimension(fj.DIM_TIME).select("tiempo_id", "fecha")
+        return pub.table(fj.FACT).join(dates, "tiempo_id").select(
+            F.lit(spec.name).alias("feed"), "fecha", F.col("servicio_n1_id").cast("string").alias("service1_id")
         )
-    )
+
+    return monitoring.distinct_services(_per_feed(spark, tables_dir, build))
 
 
 # ------------------------------------------------------------ data quality
