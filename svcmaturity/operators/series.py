@@ -62,9 +62,12 @@ def previous_in_series(
 def keep_last_n(df: DataFrame, keys: Sequence[str], order_col: str, n: int, position: str = "position") -> DataFrame:
     """Keep the newest ``n`` rows of each key by ``order_col`` and number them
     from 1, oldest first.  Meant for pre-aggregated series (one row per period),
-    where each window partition is small; the ``row_number() <= n`` filter is
-    also pushed below the shuffle as a per-task group limit."""
-    w_desc = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    kept = df.withColumn("_rank", F.row_number().over(w_desc)).where(F.col("_rank") <= n)
-    w_asc = Window.partitionBy(*keys).orderBy(F.col(order_col).asc())
-    return kept.drop("_rank").withColumn(position, F.row_number().over(w_asc).cast("int"))
+    where each window partition is small.  One sort serves both steps: the
+    oldest-first position is the kept count minus the newest-first rank plus
+    one."""
+    part = Window.partitionBy(*keys)
+    newest_first = F.row_number().over(part.orderBy(F.col(order_col).desc()))
+    ranked = df.withColumn("_rank", newest_first).withColumn("_rows", F.count(F.lit(1)).over(part))
+    kept = ranked.where(F.col("_rank") <= n)
+    pos = (F.least(F.col("_rows"), F.lit(n)) - F.col("_rank") + 1).cast("int")
+    return kept.withColumn(position, pos).drop("_rank", "_rows")
