@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import licenses, line_dedup, mixing, packing, simhash, tokens, top_k, weak_labels
+from . import language_model, licenses, line_dedup, mixing, packing, repeats, simhash, tokens, top_k, weak_labels
 from . import quality_rules as rules
 
 #: Target weights by language; the other branches of the tree weigh the same.
@@ -85,3 +85,13 @@ def with_char_counts(documents: DataFrame) -> DataFrame:
     if "n_chars" not in documents.columns:
         return documents
     return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return repeats.repeat_summary(table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model learned from six sevenths of them."""
+    return language_model.score_texts(table(spark, tables_dir, "documents"))
