@@ -218,7 +218,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     ``doc_id`` is unique.
     """
     found = repeated_windows(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("run", "parts")).alias("runs"))
-    texts = documents.select("doc_id", "text").join(small_side(found), "doc_id", "left")
+    texts = documents.select("doc_id", "text").join(found, "doc_id", "left")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
