@@ -7,6 +7,7 @@ UTF-8 bytes, which Arrow hands over without decoding; a null text has no words.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SLICE = 1 << 20
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as bytes; null becomes empty."""
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+def as_bytes(column: pa.Array, together: int = 256) -> Iterator[bytes]:
+    """The texts of an Arrow string column as bytes, a few copied at a time; null becomes empty."""
+    for start in range(0, len(column), together):
+        for text in column.slice(start, together).cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 @functools.lru_cache(maxsize=4)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from .text import as_bytes
 
 #: Words kept by a process; when the memory is full it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 
 _LETTERS_THEN_MARKS = re.compile(rb"([a-z\x80-\xff]*)([!-&(-/:-;?@\[-`{}~]*)")
 
