@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .text import as_bytes, mixed, word_hashes
@@ -124,24 +124,23 @@ def fit(
     return LinearModel(weights, float(slope), float(offset + slope * bias), marks)
 
 
-def feature_columns(text: Column, marks: Marks | None = None) -> Column:
-    """A struct of packed ``buckets`` and ``shares`` for :func:`fit`."""
-
-    @F.arrow_udf("struct<buckets: binary, shares: binary>")
-    def features(column: pa.Array) -> pa.Array:
-        rows = [sparse_features(x, marks) for x in as_bytes(column)]
-        return pa.StructArray.from_arrays(
-            [pa.array([b.tobytes() for b, _ in rows], pa.binary()), pa.array([s.tobytes() for _, s in rows], pa.binary())],
-            ["buckets", "shares"],
-        )
-
-    return features(text)
-
-
 def collect_training_rows(
-    sample: DataFrame, target: Column, text: Column, marks: Marks | None = None
+    sample: DataFrame, target: Callable[[bytes, float], float | None], marks: Marks | None = None
 ) -> list[tuple[float, bytes, bytes]]:
-    """Features of a bounded sample, ready for :func:`fit`; the caller bounds the sample."""
-    rows = sample.select(target.cast("double").alias("target"), feature_columns(text, marks).alias("f"))
-    found = [(r[0], bytes(r[1]), bytes(r[2])) for r in rows.select("target", "f.buckets", "f.shares").collect()]
-    return sorted(found)
+    """Features of a bounded sample with ``text`` and ``value``, ready for :func:`fit`; the caller bounds the sample.
+
+    ``target`` gets a text and its value.  It returns what the model should learn, or None to leave the row out.
+    """
+
+    @F.arrow_udf("struct<target: double, buckets: binary, shares: binary>")
+    def features(texts: pa.Array, values: pa.Array) -> pa.Array:
+        rows = []
+        for raw, value in zip(as_bytes(texts), values.to_pylist(), strict=True):
+            wanted = target(raw, value)
+            rows.append((None, None, None) if wanted is None else (wanted, *(x.tobytes() for x in sparse_features(raw, marks))))
+        kinds = {"target": pa.float64(), "buckets": pa.binary(), "shares": pa.binary()}
+        columns = zip(*rows, strict=True) if rows else [[]] * 3
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+    found = sample.select(features("text", F.col("value").cast("double")).alias("f")).select("f.*").where("target is not null")
+    return sorted((r[0], bytes(r[1]), bytes(r[2])) for r in found.collect())

@@ -57,7 +57,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
         .limit(max_rows)
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit(collect_training_rows(sample, F.col("quality"), F.col("text")))
+    return fit(collect_training_rows(sample.select("text", F.col("quality").alias("value")), lambda _, quality: quality))
 
 
 def judge(text: Column, model: LinearModel | None, keep_from: float = KEEP_FROM) -> Column:

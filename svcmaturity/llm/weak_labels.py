@@ -172,12 +172,13 @@ def train(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityClassif
     share = {True: max_rows / 2 / max(1.0, (1 - bad_share) * counts.sum()), False: max_rows / 2 / max(1.0, bad_share * counts.sum())}
     widest = min(1.0, max(share.values()))
     place = (F.xxhash64("doc_id", "text") % 1_000_003 + 1_000_003) % 1_000_003 / 1_000_003
-    drawn = documents.select("text", place.alias("place")).where(F.col("place") < widest)
-    target = QualityClassifier(model, None).believed(F.col("text"))
-    sample = drawn.select("text", "place", target.alias("target")).where(
-        F.col("place") < F.when(F.col("target") >= 0.5, share[True]).otherwise(share[False])
-    )
-    return QualityClassifier(model, fit(collect_training_rows(sample, F.col("target"), F.col("text"), vote_marks), vote_marks))
+    drawn = documents.select("text", place.alias("value")).where(F.col("value") < widest)
+
+    def target(raw: bytes, place: float) -> float | None:
+        believed = float(model.posterior(np.array(votes(raw)))[0])
+        return believed if place < share[believed >= 0.5] else None
+
+    return QualityClassifier(model, fit(collect_training_rows(drawn, target, vote_marks), vote_marks))
 
 
 def classify(documents: DataFrame, model: QualityClassifier | None, keep_from: float = KEEP_FROM) -> DataFrame:
