@@ -138,7 +138,7 @@ def level_gap(trend: DataFrame) -> DataFrame:
         "avg_adoption",
         "level",
         next_level.alias("next_level"),
-        F.round(next_floor - F.col("avg_adoption"), 2).alias("points_to_next"),
+        (F.ceil(F.round((next_floor - F.col("avg_adoption")) * 100, 6)) / 100).alias("points_to_next"),
     )
 
 

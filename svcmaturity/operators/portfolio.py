@@ -43,11 +43,11 @@ def kpi_levels(kpis_by_feed: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFrame:
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of two-decimal values, summed as exact hundredths.
+    """Mean of two-decimal values, summed as whole hundredths.
 
-    KPI values carry two decimals, so summing ``round(x * 100)`` as integers
-    gives the same mean whatever the order in which partitions are combined."""
-    return F.sum(F.round(c * 100).cast("bigint")).cast("double") / F.count(c) / 100
+    Sums of whole doubles are exact up to 2^53, so the mean does not depend on
+    the order in which partitions are combined, and a huge value cannot overflow."""
+    return F.sum(F.round(c * 100)) / F.count(c) / 100
 
 
 def _level_counts() -> list[Column]:

@@ -68,9 +68,8 @@ def fact_table(valid: DataFrame, dim_time: DataFrame, dim_geo: DataFrame, spec:
 
     Repeated rows and repeated (date, geography, service) keys stay separate.
     The geography joins on the upper-cased name; the dimension has one row per
-    key, so spelling variants never double a row.  Dimensions arrive marked for
-    broadcast when their row count passed the check (see
-    :func:`..joins.broadcast_if_small`)."""
+    key, so spelling variants never double a row.  Spark broadcasts a dimension that
+    its size limit allows and splits skewed keys of larger ones."""
     geo_keys = dim_geo.select(normalize_key(F.col("nombre_geografia")).alias("_geo_key"), "geografia_id")
     rows = valid.withColumn("_geo_key", normalize_key(F.col("geografia")))
     joined = rows.join(dim_time.select("fecha", "tiempo_id"), "fecha").join(geo_keys, "_geo_key")

@@ -709,9 +709,8 @@ LEVEL_GAP_SQL = CURRENT_STANDING_SQL.replace(
     f"SELECT feed, geografia, service1_name, month, avg_adoption, {_LEVEL_OF_AVG} AS level",
     f"SELECT feed, geografia, service1_name, month, avg_adoption, {_LEVEL_OF_AVG} AS level, "
     "CASE WHEN avg_adoption < 70 THEN 'LEVEL 1' WHEN avg_adoption < 80 THEN 'LEVEL 2' WHEN avg_adoption < 90 THEN 'LEVEL 3' END AS next_level, "
-    + _round2("CASE WHEN avg_adoption < 70 THEN 70 - avg_adoption WHEN avg_adoption < 80 THEN 80 - avg_adoption "
-              "WHEN avg_adoption < 90 THEN 90 - avg_adoption END")
-    + " AS points_to_next",
+    "ceil(round(100 * CASE WHEN avg_adoption < 70 THEN 70 - avg_adoption WHEN avg_adoption < 80 THEN 80 - avg_adoption "
+    "WHEN avg_adoption < 90 THEN 90 - avg_adoption END, 6)) / 100 AS points_to_next",
 )
 
 

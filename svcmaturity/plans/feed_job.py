@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, kpis, star
-from ..operators.joins import broadcast_all_if_small
 from ..session import checkpoint_dir, new_run_id, store_root
 from ..sources.store import TableStore, Version
 
@@ -90,15 +89,12 @@ class FeedJob:
 
     @cached_property
     def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(time, geography, service) dimensions, materialised, each marked for
-        broadcast when its row count passes the check (counted in one job); the
-        mark carries through later projections."""
-        dims = [
+        """(time, geography, service) dimensions, materialised; Spark broadcasts those that its size limit allows."""
+        return (
             self.materialize(star.time_dimension(self.valid), DIM_TIME),
             self.materialize(star.geography_dimension(self.valid), DIM_GEO),
             self.materialize(star.service_dimension(self.valid, self.spec), DIM_SERVICE),
-        ]
-        return tuple(broadcast_all_if_small(dims))
+        )
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -181,10 +177,6 @@ class Publication:
     def table(self, name: str) -> DataFrame:
         return self.version.read(self.spark, name)
 
-    def dimension(self, name: str) -> DataFrame:
-        """A dimension table, marked for broadcast when it passes the size check."""
-        return broadcast_all_if_small([self.table(name)])[0]
-
     @property
     def kpis(self) -> DataFrame:
         return self.table(KPIS)
@@ -192,9 +184,9 @@ class Publication:
     def star_rows(self) -> DataFrame:
         return star.star_join(
             self.table(FACT),
-            self.dimension(DIM_TIME),
-            self.dimension(DIM_GEO),
-            self.dimension(DIM_SERVICE),
+            self.table(DIM_TIME),
+            self.table(DIM_GEO),
+            self.table(DIM_SERVICE),
             self.spec,
         )
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
-from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
+from ..operators import cleaning, drilldown, export, kpis, monitoring, portfolio, quality
 from ..session import new_run_id, store_root
 from ..sources.store import TableStore
-from ..sources.tables import read_deliveries, read_feed_rows, table_path
+from ..sources.tables import read_deliveries, read_feed_rows
 from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival
 from . import feed_job as fj
 
@@ -43,37 +44,73 @@ def _current_deliveries(spark: SparkSession, tables_dir: str) -> dict[str, tuple
     return {r["feed"]: (r["delivery_id"], r["arrived_at"]) for r in rows}
 
 
-def publication(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None) -> fj.Publication | None:
+def _source(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> str:
+    """Names the folder and the state of the feed's raw files, so that a load of replaced rows is not taken for theirs."""
+    files = read_feed_rows(spark, tables_dir, spec).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.expr("bit_xor(xxhash64(*))")).first()[0]
+    return f"{tables_dir}#{state}"
+
+
+def publication(
+    spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None, fresh: bool = False
+) -> fj.Publication | None:
     """The feed's published load of this folder's current delivery, running the
-    full refresh when none is published yet; None when no delivery is accepted."""
+    full refresh when none is published yet, when the raw files have changed, or
+    always with ``fresh``; None when no delivery is accepted."""
     current = _current_deliveries(spark, tables_dir) if current is None else current
     delivery = current.get(spec.name)
     if delivery is None:
         return None
-    key = (store_root(spark), tables_dir, spec.name)
+    source = _source(spark, tables_dir, spec)
+    key = (store_root(spark), source, spec.name)
     pub = _PUBLISHED.get(key)
     if pub is None or pub.version.delivery_id != delivery[0]:
-        pub = fj.current_publication(spark, spec, source=tables_dir)
-    if pub is None or pub.version.delivery_id != delivery[0]:
+        pub = fj.current_publication(spark, spec, source=source)
+    if fresh or pub is None or pub.version.delivery_id != delivery[0]:
         deliveries = read_deliveries(spark, tables_dir)
         rows = read_feed_rows(spark, tables_dir, spec)
-        pub = fj.full_refresh(spark, spec, deliveries, rows, source=tables_dir, delivery=delivery)
+        pub = fj.full_refresh(spark, spec, deliveries, rows, source=source, delivery=delivery)
     else:
         pub.kpis.createOrReplaceTempView(spec.kpi_view)
     _PUBLISHED[key] = pub
     return pub
 
 
-def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Publication:
-    pub = publication(spark, tables_dir, spec)
-    if pub is None:
-        raise fj.NoAcceptedDelivery(f"no accepted {spec.name} delivery in {tables_dir}")
-    return pub
+class _Unpublished:
+    """Stands for a feed without an accepted delivery: every table is empty and has its usual columns."""
+
+    version = SimpleNamespace(delivery_id=None, arrived_at=None)
+
+    def __init__(self, spark: SparkSession, tables_dir: str, spec: FeedSpec):
+        rows = read_feed_rows(spark, tables_dir, spec).where("false")
+        self.job = fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), rows, delivery=(-1, None))
+
+    def table(self, name: str) -> DataFrame:
+        tables = {
+            fj.BRONZE: lambda: self.job.bronze,
+            fj.SILVER: lambda: self.job.clean,
+            fj.QUARANTINE: lambda: self.job.quarantine,
+            fj.DIM_TIME: lambda: self.job.dim_time,
+            fj.DIM_GEO: lambda: self.job.dim_geo,
+            fj.DIM_SERVICE: lambda: self.job.dim_service,
+            fj.FACT: lambda: self.job.fact,
+            fj.STAR_AUDIT: lambda: self.job.star_audit(),
+            fj.KPIS: lambda: self.job.kpis(),
+        }
+        return tables[name]()
+
+    def star_rows(self) -> DataFrame:
+        return self.job.star_rows()
+
+    def security_scores(self) -> DataFrame:
+        return kpis.security_scores(self.star_rows(), self.job.spec)
+
+
+def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec, fresh: bool = False) -> fj.Publication | _Unpublished:
+    return publication(spark, tables_dir, spec, fresh=fresh) or _Unpublished(spark, tables_dir, spec)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    if not frames:
-        raise fj.NoAcceptedDelivery("no feed has an accepted delivery")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -106,15 +143,15 @@ def _all_kpis(spark: SparkSession, tables_dir: str) -> list[tuple[FeedSpec, Data
     return [(spec, feed_kpis(spark, tables_dir, spec, current)) for spec in FEEDS]
 
 
-def _per_feed(spark: SparkSession, tables_dir: str, build, feeds=FEEDS) -> DataFrame:
-    """Union of ``build(spec, publication)`` over the feeds that have a publication."""
+def _per_feed(spark: SparkSession, tables_dir: str, build, feeds=FEEDS, fresh: bool = False) -> DataFrame:
+    """Union of ``build(spec, publication)`` over the feeds that have a publication; no rows when none has."""
     frames = []
     current = _current_deliveries(spark, tables_dir)
     for spec in feeds:
-        pub = publication(spark, tables_dir, spec, current)
+        pub = publication(spark, tables_dir, spec, current, fresh)
         if pub is not None:
             frames.append(build(spec, pub))
-    return _union(frames)
+    return _union(frames or [build(feeds[0], _Unpublished(spark, tables_dir, feeds[0])).where("false")])
 
 
 def _valid(pub: fj.Publication) -> DataFrame:
@@ -147,12 +184,11 @@ def current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
             "n_rows",
         )
 
-    return _per_feed(spark, tables_dir, build)
+    return _per_feed(spark, tables_dir, build, fresh=True)
 
 
 def _clean(spark, tables_dir, spec) -> DataFrame:
-    pub = _required(spark, tables_dir, spec)
-    return pub.table(fj.SILVER).select(*spec.clean_columns)
+    return _table(spark, tables_dir, spec, fj.SILVER).select(*spec.clean_columns)
 
 
 def prac_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +220,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(spec.name).alias("feed"), "reason", "n_rows"),
+        fresh=True,
     )
 
 
@@ -221,7 +258,7 @@ def ci_silver_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _full_refresh(spark, tables_dir, spec) -> DataFrame:
     deliveries = read_deliveries(spark, tables_dir)
     rows = read_feed_rows(spark, tables_dir, spec)
-    return fj.full_refresh(spark, spec, deliveries, rows, source=tables_dir).kpis
+    return fj.full_refresh(spark, spec, deliveries, rows, source=_source(spark, tables_dir, spec)).kpis
 
 
 def prac_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +275,8 @@ def ci_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table(spark, tables_dir, spec, name) -> DataFrame:
-    return _required(spark, tables_dir, spec).table(name)
+    """One table of a new load: the feed is cleaned, scored and published again on every call."""
+    return _required(spark, tables_dir, spec, fresh=True).table(name)
 
 
 def prac_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,7 +313,7 @@ def ci_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint and length violations of both feeds' stars, as audited before publication."""
-    return _per_feed(spark, tables_dir, lambda spec, pub: pub.table(fj.STAR_AUDIT))
+    return _per_feed(spark, tables_dir, lambda spec, pub: pub.table(fj.STAR_AUDIT), fresh=True)
 
 
 def prac_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,11 +336,11 @@ def prac_security_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prac_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_kpis(spark, tables_dir, PRACTITIONER)
+    return _table(spark, tables_dir, PRACTITIONER, fj.KPIS)
 
 
 def ci_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_kpis(spark, tables_dir, CONTINUOUS_INTEGRATION)
+    return _table(spark, tables_dir, CONTINUOUS_INTEGRATION, fj.KPIS)
 
 
 def kpi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,7 +483,7 @@ def distinct_services_estimate(spark: SparkSession, tables_dir: str) -> DataFram
     """Distinct services per feed and month, estimated from the fact rows and their dates."""
 
     def build(spec, pub):
-        dates = pub.dimension(fj.DIM_TIME).select("tiempo_id", "fecha")
+        dates = pub.table(fj.DIM_TIME).select("tiempo_id", "fecha")
         return pub.table(fj.FACT).join(dates, "tiempo_id").select(
             F.lit(spec.name).alias("feed"), "fecha", F.col("servicio_n1_id").cast("string").alias("service1_id")
         )
@@ -458,7 +496,7 @@ def distinct_services_estimate(spark: SparkSession, tables_dir: str) -> DataFram
 
 def geography_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_feed(
-        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(_valid(pub), pub.dimension(fj.DIM_GEO), spec)
+        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(_valid(pub), pub.table(fj.DIM_GEO), spec)
     )
 
 
@@ -498,9 +536,14 @@ def _refresh_on_arrival(spark: SparkSession, tables_dir: str, spec: FeedSpec) ->
     store = TableStore(store_root(spark))
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     checkpoint = f"{store.feed_root(spec.name)}/_stream_checkpoints/{key}"
-    # The listing is one file among other tables, so the stream watches a pattern matching it alone.
-    stream = read_deliveries_stream(spark, table_path(tables_dir, "deliveries").replace(".parquet", "*.parquet"))
-    query = refresh_on_arrival(spark, stream, read_feed_rows(spark, tables_dir, spec), spec, tables_dir, checkpoint, store)
+    # A stream reads each file once, but the listing may be replaced by a longer one under the same name.
+    # So the deliveries not seen before are added, as a new file, to a folder that the stream watches.
+    inbox = f"{store.feed_root(spec.name)}/_inbox/{key}"
+    listed = read_deliveries(spark, tables_dir)
+    listed.limit(0).write.mode("append").parquet(inbox)
+    listed.join(spark.read.parquet(inbox).select("delivery_id"), "delivery_id", "left_anti").write.mode("append").parquet(inbox)
+    stream = read_deliveries_stream(spark, inbox)
+    query = refresh_on_arrival(spark, stream, lambda: read_feed_rows(spark, tables_dir, spec), spec, tables_dir, checkpoint, store)
     query.awaitTermination()
     pub = fj.current_publication(spark, spec, source=tables_dir, store=store)
     if pub is None:

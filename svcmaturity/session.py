@@ -19,9 +19,6 @@ RECOMMENDED_CONF = {
 
 STORE_CONF = "spark.svcmaturity.store"
 
-# Rows up to which a dimension is broadcast to every task of a join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def build_session(app_name: str = "svcmaturity", master: str | None = None, **conf: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` applied; extra settings win."""
@@ -61,13 +58,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def store_root(spark: SparkSession) -> str:
     """Root folder of the published tables.
 
-    ``spark.svcmaturity.store`` when set; otherwise a folder beside the
-    session's checkpoint folder, which is shared on a cluster.
+    ``spark.svcmaturity.store`` when set; otherwise a folder in the configured
+    ``spark.checkpoint.dir``, which later sessions with the same settings find
+    again.  Only a local session without either gets a folder of its own.
     """
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = f"{checkpoint_dir(spark).rstrip('/')}-store"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    root = f"{shared.rstrip('/')}/svcmaturity-store"
     spark.conf.set(STORE_CONF, root)
     return root
 

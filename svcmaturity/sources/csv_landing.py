@@ -34,7 +34,7 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", F.col("modificationTime").alias("arrived_at"))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("modificationTime").alias("arrived_at"))
     )
     lines = (
         spark.read.option("recursiveFileLookup", "true")

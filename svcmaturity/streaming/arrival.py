@@ -3,8 +3,8 @@
 The deliveries listing is read as a file stream; each micro-batch:
 
 1. audits every file of the feed in the batch and appends the result, with
-   the batch id, to the feed's arrival log (a replayed batch appends the same
-   rows again under its batch id);
+   the batch id, to the feed's arrival log (a replayed batch finds its rows
+   there and adds none);
 2. picks the newest accepted file of the batch by (arrived_at, delivery_id);
 3. runs the feed's full refresh for it when it is newer than the delivery
    currently published, writing the load under a version folder named after
@@ -17,6 +17,9 @@ resumes after the last finished batch.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,11 +60,12 @@ def process_batch(
 
 
 def _process(spark, spec, rows, source, store, mine, batch_id) -> None:
-    arrivals = f"{store.feed_root(spec.name)}/_arrivals/run={new_run_id()}"
+    stream = hashlib.sha1(source.encode()).hexdigest()[:12]
+    arrivals = f"{store.feed_root(spec.name)}/_arrivals/stream={stream}/batch={batch_id}"
     audited = audit_ops.header_audit(mine, [spec]).withColumn("batch_id", F.lit(batch_id))
-    audited.write.mode("errorifexists").parquet(arrivals)
+    audited.write.mode("ignore").parquet(arrivals)
     accepted = (
-        mine.join(spark.read.parquet(arrivals).where("ok").select("delivery_id"), "delivery_id", "left_semi")
+        mine.join(audited.where("ok").select("delivery_id"), "delivery_id", "left_semi")
         .orderBy(F.col("arrived_at").desc(), F.col("delivery_id").desc())
         .limit(1)
         .collect()
@@ -73,20 +77,25 @@ def _process(spark, spec, rows, source, store, mine, batch_id) -> None:
     if not _newer(candidate, None if published is None else published):
         return
     run_id = f"batch-{batch_id}-{new_run_id()}"
-    fj.full_refresh(spark, spec, mine, rows, source=source, store=store, run_id=run_id, delivery=candidate)
+    fj.full_refresh(spark, spec, mine, rows() if callable(rows) else rows, source=source, store=store, run_id=run_id, delivery=candidate)
 
 
 def refresh_on_arrival(
     spark: SparkSession,
     deliveries: DataFrame,
-    rows: DataFrame,
+    rows: DataFrame | Callable[[], DataFrame],
     spec: FeedSpec,
     source: str,
     checkpoint_location: str,
     store: TableStore | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes what has landed and stops."""
+    """Start the stream; with ``available_now`` it processes what has landed and stops.
+
+    A DataFrame's files are listed when it is made.  A stream that keeps running
+    needs ``rows`` as a function, which is called for each batch and so sees rows
+    that landed since.
+    """
     store = store or TableStore(store_root(spark))
     writer = (
         deliveries.writeStream.queryName(f"refresh_{spec.short}_{new_run_id()}")

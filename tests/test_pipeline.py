@@ -180,8 +180,30 @@ def test_feed_without_accepted_delivery(spark, small, tmp_path):
     assert summary[CONTINUOUS_INTEGRATION.name]["level_1"] == 0
     assert {r["feed"] for r in queries.current_delivery(spark, folder).collect()} == {PRACTITIONER.name}
     assert queries.ci_kpis(spark, folder).count() == 0
-    with pytest.raises(fj.NoAcceptedDelivery):
-        queries.ci_star_join(spark, folder)
+    empty = queries.ci_star_join(spark, folder)
+    assert empty.count() == 0
+    assert empty.columns == queries.ci_star_join(spark, small).columns
+
+
+def test_no_feed_with_an_accepted_delivery(spark, small, tmp_path):
+    folder = str(tmp_path / "tables")
+    read_deliveries(spark, small).where("false").write.parquet(f"{folder}/deliveries.parquet")
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
+        read_feed_rows(spark, small, spec).write.parquet(f"{folder}/{spec.raw_table}.parquet")
+    for job in (queries.current_delivery, queries.quarantine_summary, queries.star_audit, queries.prac_clean):
+        assert job(spark, folder).count() == 0
+
+
+def test_replaced_raw_rows_are_scored_anew(spark, small, tmp_path):
+    folder = str(tmp_path / "tables")
+    read_deliveries(spark, small).write.parquet(f"{folder}/deliveries.parquet")
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
+        read_feed_rows(spark, small, spec).write.parquet(f"{folder}/{spec.raw_table}.parquet")
+    before = queries.kpi_levels(spark, folder).count()
+    cleaned = queries.prac_clean(spark, folder).count()
+    read_feed_rows(spark, small, PRACTITIONER).write.mode("append").parquet(f"{folder}/{PRACTITIONER.raw_table}.parquet")
+    assert queries.prac_clean(spark, folder).count() == 2 * cleaned
+    assert queries.kpi_levels(spark, folder).count() > before
 
 
 def test_command_line_writes_a_job_result(spark, small, tmp_path):

@@ -181,3 +181,10 @@ def test_contributions_add_up_to_total(spark):
     full = [r for r in rows if r["value"] is not None]
     assert round(sum(r["points"] for r in full), 2) == 84.78
     assert all(r["points"] is None for r in rows if r["value"] is None)
+
+
+def test_means_survive_a_huge_value(spark):
+    rows = spark.createDataFrame([("a", 1e21), ("a", 10.0), ("b", 10.25), ("b", 20.5)], "k string, v double")
+    means = {r["k"]: r["m"] for r in rows.groupBy("k").agg(portfolio.exact_mean(F.col("v")).alias("m")).collect()}
+    assert means["b"] == 15.375
+    assert means["a"] > 1e20
