@@ -28,6 +28,7 @@ def as_bytes(column: pa.Array, together: int = 256) -> Iterator[bytes]:
     for start in range(0, len(column), together):
         for text in column.slice(start, together).cast(pa.binary()).to_pylist():
             yield text or b""
+    pa.default_memory_pool().release_unused()
 
 
 @functools.lru_cache(maxsize=4)

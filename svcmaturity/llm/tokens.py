@@ -99,6 +99,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_length: int, end_id:
                     rows.append((*row, piece) if keep_ids else row)
             columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+        # The process lives on between tasks.  Its pieces are costly to encode and are kept; whole words are not.
+        words.words.clear()
 
     kinds = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * keep_ids
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(cut, kinds)
