@@ -2,7 +2,8 @@
 
 Five stages run one after the other.  Each takes the session, the documents that
 its predecessor kept, and the folder of tables, and returns a DataFrame.  All but
-the last return the columns of the documents.
+the last return the columns of the documents.  Stages that read texts in Python
+bound the session's Arrow batches to 2 MB, which keeps executors small.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from svcmaturity.llm import jobs, line_dedup, mixing, simhash, weak_labels
+from svcmaturity.llm.storage import send_small_batches
 from svcmaturity.session import checkpoint_dir
 
 #: Share of the tokens that the mix keeps; branches above their target weight give up the rest.
@@ -20,6 +22,7 @@ MIXED_SHARE = 0.9
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier learned from these documents rejects."""
+    send_small_batches(spark)
     return weak_labels.keep_good(docs, weak_labels.train(docs))
 
 
@@ -30,6 +33,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    send_small_batches(spark)
     return simhash.keep_one_of_each(docs)
 
 
@@ -40,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
+    send_small_batches(spark)
     return jobs.packed(docs)
 
 

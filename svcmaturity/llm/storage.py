@@ -1,14 +1,18 @@
-"""Cutting lineage in the shared folder, and joins with a small side."""
+"""Cutting lineage in the shared folder, joins with a small side, and small batches for Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
 #: Bytes up to which a side of a join is sent to every task.
 BROADCAST_BYTES = 32 << 20
+#: Bytes of rows that Python gets at a time.
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -25,3 +29,14 @@ def small_side(df: DataFrame) -> DataFrame:
     df = checkpointed(df)
     size = df.select(F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("n")).first()["n"] or 0
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that this session sends to Python by bytes.
+
+    Spark and the Python process each hold a batch several times over, and Spark's own
+    bound lets thousands of texts into one.  A smaller bound already set as plain bytes stays.
+    """
+    size = spark.sql(f"SET {_BATCH_SETTING}").first()["value"]
+    if not size.isdigit() or int(size) > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))

@@ -34,7 +34,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        self.parts = Tokenizer.from_file(path)
+        self.parts = Tokenizer(self.whole.model)  # the vocabulary is in memory once
         self.parts.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[bytes, bytes] = {}
