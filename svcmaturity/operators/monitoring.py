@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..feeds import TOTAL, FeedSpec
 from ..functions.periods import month_start
 from ..functions.scoring import LEVEL_FLOORS, certification_level
-from .drilldown import SERIES, current_standing, running_trend_mean
+from .drilldown import SERIES, current_standing
 from .portfolio import LEVEL_COLUMNS, exact_mean
 
 # Relative standard deviation of the distinct-count sketch; the estimate is
@@ -86,19 +86,13 @@ def security_score_distribution(kpis: DataFrame) -> DataFrame:
 def service_scorecard(trend: DataFrame, gaps: DataFrame) -> DataFrame:
     """One row per series of ``gaps``: latest standing and level, mean of its
     kept monthly means, months reported and missing."""
-    standing = current_standing(trend).select(
-        *SERIES, F.col("month").alias("latest_month"), F.col("avg_adoption").alias("latest_avg"), "level"
-    )
-    last_running = (
-        running_trend_mean(trend.select(*SERIES, "month", "avg_adoption", "position"))
-        .groupBy(*SERIES)
-        .agg(F.max_by("running_avg", "month").alias("trend_avg"))
-    )
-    return (
-        gaps.join(standing, list(SERIES), "left")
-        .join(last_running, list(SERIES), "left")
-        .select(*SERIES, "latest_month", "latest_avg", "level", "trend_avg", "n_months", "n_missing")
+    standing = trend.groupBy(*SERIES).agg(
+        F.max("month").alias("latest_month"),
+        F.max_by("avg_adoption", "month").alias("latest_avg"),
+        F.avg("avg_adoption").alias("trend_avg"),
     )
+    joined = gaps.join(standing.withColumn("level", certification_level(F.col("latest_avg"))), list(SERIES), "left")
+    return joined.select(*SERIES, "latest_month", "latest_avg", "level", "trend_avg", "n_months", "n_missing")
 
 
 def adoption_quantiles(levels: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

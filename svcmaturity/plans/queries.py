@@ -429,6 +429,16 @@ def metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([drilldown.metric_trends(k, s) for s, k in _all_kpis(spark, tables_dir)])
 
 
+def geography_kpi_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of every KPI per feed, geography and month, to compare business units metric by metric."""
+    return _union([drilldown.geography_kpi_means(k, s) for s, k in _all_kpis(spark, tables_dir)])
+
+
+def service_kpi_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each service's KPIs between their two newest months with data, to flag regressions."""
+    return _union([drilldown.service_kpi_deltas(k, s) for s, k in _all_kpis(spark, tables_dir)])
+
+
 def formatted_kpi_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([export.formatted_kpis(k, s) for s, k in _all_kpis(spark, tables_dir)])
 

@@ -188,3 +188,46 @@ def test_means_survive_a_huge_value(spark):
     means = {r["k"]: r["m"] for r in rows.groupBy("k").agg(portfolio.exact_mean(F.col("v")).alias("m")).collect()}
     assert means["b"] == 15.375
     assert means["a"] > 1e20
+
+
+def practitioner_kpis(spark, rows):
+    """KPI rows from (date, geography, service, rfo_ok_pct, seguridad_pct); the other KPIs are NULL."""
+    schema = "fecha date, geografia string, service1_name string, rfo_ok_pct double, seguridad_pct int"
+    others = [m for m in PRACTITIONER.metrics if m not in ("rfo_ok_pct", "seguridad_pct")]
+    return spark.createDataFrame(rows, schema).select("*", *[F.lit(None).cast("double").alias(m) for m in others])
+
+
+KPI_ROWS = [
+    (dt.date(2025, 1, 1), "G", "S", 50.0, 100),
+    (dt.date(2025, 3, 1), "G", "S", 40.0, None),
+    (dt.date(2025, 3, 1), "G", "S", 20.5, None),
+    (dt.date(2025, 3, 1), "G", None, 0.0, 25),
+    (dt.date(2025, 3, 1), "H", "T", 1e20, None),
+]
+
+
+def test_geography_kpi_means(spark):
+    got = drilldown.geography_kpi_means(practitioner_kpis(spark, KPI_ROWS), PRACTITIONER).collect()
+    assert {(r["geografia"], r["month"].month, r["metric"]): r["avg_value"] for r in got} == {
+        ("G", 1, "rfo_ok_pct"): 50.0,
+        ("G", 1, "seguridad_pct"): 100.0,
+        ("G", 3, "rfo_ok_pct"): 6050 / 3 / 100,
+        ("G", 3, "seguridad_pct"): 25.0,
+        ("H", 3, "rfo_ok_pct"): 1e20,
+    }
+
+
+def test_service_kpi_deltas(spark):
+    got = drilldown.service_kpi_deltas(practitioner_kpis(spark, KPI_ROWS), PRACTITIONER).collect()
+    january, march = dt.date(2025, 1, 1), dt.date(2025, 3, 1)
+    assert {tuple(r)[1:] for r in got} == {
+        ("G", "S", "rfo_ok_pct", march, 30.25, january, 50.0, -19.75),
+        ("G", "S", "seguridad_pct", january, 100.0, None, None, None),
+        ("H", "T", "rfo_ok_pct", march, 1e20, None, None, None),
+    }
+
+
+def test_scorecard_takes_the_newest_month_and_the_mean_of_all(spark):
+    levels = levels_of(spark, [60], day=dt.date(2025, 1, 1)).union(levels_of(spark, [90], day=dt.date(2025, 4, 1)))
+    card = monitoring.service_scorecard(drilldown.monthly_trend(levels), monitoring.series_gaps(levels)).first()
+    assert tuple(card)[3:] == (dt.date(2025, 4, 1), 90.0, "LEVEL 3", 75.0, 2, 2)
