@@ -6,7 +6,10 @@ UTF-8 bytes, which Arrow hands over without decoding; a null text has no words.
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import gc
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +23,8 @@ _SPACE[list(WHITE_SPACE)] = True
 _BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_SLICE = 1 << 20
+_SLICE = 1 << 17
+_CUT = re.compile(rb"[ \n\t]")
 
 
 def as_bytes(column: pa.Array, together: int = 256) -> Iterator[bytes]:
@@ -31,6 +35,14 @@ def as_bytes(column: pa.Array, together: int = 256) -> Iterator[bytes]:
     pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Hand memory that this process no longer uses back to the machine, where the C library can."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @functools.lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base modulo 2**64, and their inverses."""
@@ -56,11 +68,11 @@ def word_hashes(raw: bytes) -> np.ndarray:
 
 
 def slices(raw: bytes) -> list[bytes]:
-    """Cut a very long text before white space, so that no word is split."""
+    """Cut a long text before white space, so that no word is split and little memory is used at a time."""
     out, start = [], 0
     while len(raw) - start > _SLICE:
-        found = [i for i in (raw.find(c, start + _SLICE) for c in (b" ", b"\n", b"\t")) if i > 0]
-        end = min(found, default=len(raw))
+        found = _CUT.search(raw, start + _SLICE)
+        end = found.start() if found else len(raw)
         out.append(raw[start:end])
         start = end
     return [*out, raw[start:]]

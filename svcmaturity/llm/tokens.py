@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from .text import as_bytes
+from .text import as_bytes, release_memory
 
 #: Words kept by a process; when the memory is full it starts afresh.
 REMEMBERED_WORDS = 350_000
@@ -101,6 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_length: int, end_id:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
         # The process lives on between tasks.  Its pieces are costly to encode and are kept; whole words are not.
         words.words.clear()
+        release_memory()
 
     kinds = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * keep_ids
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(cut, kinds)

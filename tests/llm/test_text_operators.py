@@ -134,3 +134,11 @@ def test_trie_finds_what_it_holds():
     assert not trie.codes_of(np.setdiff1d(keys + np.uint64(1), keys)).any()
     values = np.sort(random.integers(0, 10**6, 700))
     assert (ngram_trie.EliasFano(values, 10**6).values() == values).all()
+
+
+def test_long_texts_are_hashed_in_slices_like_whole_ones():
+    word, line = b"word%d ", b"no space but lines %d\n"
+    for raw in (b"".join(word % i for i in range(60_000)), b"".join(line % i for i in range(20_000)), b"x" * 400_000, b"a " + b"y" * 300_000 + b" b"):
+        assert b"".join(text.slices(raw)) == raw
+        alone = [text.word_hashes_of_slice(w)[0] for w in raw.split()]
+        assert text.word_hashes(raw).tolist() == alone
