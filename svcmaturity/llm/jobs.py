@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from . import language_model, licenses, line_dedup, mixing, packing, repeats, simhash, tokens, top_k, weak_labels
 from . import quality_rules as rules
+from .storage import send_small_batches
 
 #: Target weights by language; the other branches of the tree weigh the same.
 LANGUAGE_WEIGHTS = {"lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 1.0}}
@@ -51,17 +52,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document's tokens stands in training sequences of 4096.
+    """Where each piece of every document's tokens stands in training sequences of 4096, with a checksum of its ids.
 
     ``tokenizer_dir`` holds the tokenizer files; the default is the environment variable TOKENIZER_DIR.
     """
-    return packed(table(spark, tables_dir, "documents"), tokenizer_dir)
+    send_small_batches(spark)
+    pieces = packed(table(spark, tables_dir, "documents"), tokenizer_dir)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of the documents' tokens with its ``ids`` and its place in a training sequence."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.token_pieces(documents, path, SEQUENCE_TOKENS, END_OF_TEXT, keep_ids=False)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    pieces = tokens.token_pieces(documents, path, SEQUENCE_TOKENS, END_OF_TEXT, compact=True)
+    return packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids", tokens.expanded_ids(F.col("ids")))
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,12 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ngram_trie import SuccessorTrie, restored
-from .storage import checkpointed
+from .storage import checkpointed, compressed, expanded
 from .text import as_bytes, mixed, word_hashes
 
 #: Share of a word's probability that comes from its own frequency, whatever stands before it.
@@ -43,17 +42,6 @@ _END = np.uint64(0x5EED0FE4D)
 _NO_PAIR = np.uint64(2**64 - 1)
 
 
-def _packed(array: np.ndarray) -> bytes:
-    """Compressed with equal-ranking bytes side by side, which suits sorted numbers."""
-    planes = array.view(np.uint8).reshape(-1, array.itemsize).T if array.size else array.view(np.uint8)
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _unpacked(raw: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def is_held_out(doc_id: int | None) -> bool:
     """One document in seven is not learned from."""
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
@@ -69,7 +57,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.array([t.size for t in texts], np.int64)
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
         held = np.array([is_held_out(i) for i in ids])
-        packed = [[_packed(x)] for x in (lengths, held, words, tokens.astype(np.uint32))]
+        packed = [[compressed(x)] for x in (lengths, held, words, tokens.astype(np.uint32))]
         columns = [pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(pa.int64())), *(pa.array(x, pa.binary()) for x in packed)]
         yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "lengths", "held", "words", "tokens"])
 
@@ -79,8 +67,8 @@ _CHUNK = "chunk string, ids array<bigint>, lengths binary, held binary, words bi
 
 class _Chunk:
     def __init__(self, lengths: bytes, held: bytes, words: bytes, tokens: bytes):
-        self.lengths, self.held = _unpacked(lengths, np.int64), _unpacked(held, np.bool_)
-        self.words, self.tokens = _unpacked(words, np.uint64), _unpacked(tokens, np.uint32)
+        self.lengths, self.held = expanded(lengths, np.int64), expanded(held, np.bool_)
+        self.words, self.tokens = expanded(words, np.uint64), expanded(tokens, np.uint32)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def pairs(self) -> np.ndarray:
@@ -122,7 +110,7 @@ def _ask(shards: int):
                 parts = zip(_by_shard(chunk.words, shards), _by_shard(pairs, shards), strict=True)
                 for shard, (w, p) in enumerate(parts):
                     sent = (chunk.words[w], word_counts[w].astype(np.uint32), pairs[p], pair_counts[p].astype(np.uint32))
-                    columns = [pa.array([shard], pa.int64()), pa.array([name]), *(pa.array([_packed(x)], pa.binary()) for x in sent)]
+                    columns = [pa.array([shard], pa.int64()), pa.array([name]), *(pa.array([compressed(x)], pa.binary()) for x in sent)]
                     yield pa.RecordBatch.from_arrays(columns, ["shard", "chunk", "words", "word_counts", "pairs", "pair_counts"])
 
     return run
@@ -139,15 +127,15 @@ def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def _answer(asked: pa.Table) -> pa.Table:
     """Build one shard of the model from all chunks' counts, and look up what each chunk asked for."""
     columns = asked.select(["words", "word_counts", "pairs", "pair_counts"]).to_pydict()
-    words = [_unpacked(x, np.uint64) for x in columns["words"]]
-    known, totals = _totals(words, [_unpacked(x, np.uint32) for x in columns["word_counts"]])
-    counts = [_packed(totals[np.searchsorted(known, w)]) for w in words]
-    pairs = [_unpacked(x, np.uint64) for x in columns["pairs"]]
-    keys, seen = _totals(pairs, [_unpacked(x, np.uint32) for x in columns["pair_counts"]])
+    words = [expanded(x, np.uint64) for x in columns["words"]]
+    known, totals = _totals(words, [expanded(x, np.uint32) for x in columns["word_counts"]])
+    counts = [compressed(totals[np.searchsorted(known, w)]) for w in words]
+    pairs = [expanded(x, np.uint64) for x in columns["pairs"]]
+    keys, seen = _totals(pairs, [expanded(x, np.uint32) for x in columns["pair_counts"]])
     kept = seen >= LEAST_PAIR_COUNT
     trie = SuccessorTrie(keys[kept], seen[kept], _WORD_BITS)
     del keys, seen
-    codes = [_packed(trie.codes_of(p)) for p in pairs]
+    codes = [compressed(trie.codes_of(p)) for p in pairs]
     same = np.ones(len(words), np.int64)
     return pa.table(
         {
@@ -172,13 +160,13 @@ def _score(shards: int, trained: int, vocabulary: int):
             by_shard = {s: i for i, s in enumerate(answers["shard"].to_pylist())}
             counts = np.zeros(chunk.words.size, np.int64)
             for shard, places in enumerate(_by_shard(chunk.words, shards)):
-                counts[places] = _unpacked(answers["counts"][by_shard[shard]].as_py(), np.int64)
+                counts[places] = expanded(answers["counts"][by_shard[shard]].as_py(), np.int64)
             keys = chunk.pairs()
             pairs, where = np.unique(keys, return_inverse=True)
             codes = np.zeros(pairs.size, np.uint8)
             asked = np.flatnonzero(pairs != _NO_PAIR)
             for shard, places in enumerate(_by_shard(pairs[asked], shards)):
-                codes[asked[places]] = _unpacked(answers["codes"][by_shard[shard]].as_py(), np.uint8)
+                codes[asked[places]] = expanded(answers["codes"][by_shard[shard]].as_py(), np.uint8)
             together = restored(codes)[where]
             del keys, pairs, where
             here = counts[chunk.tokens]

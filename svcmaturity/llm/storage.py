@@ -1,7 +1,9 @@
-"""Cutting lineage in the shared folder, joins with a small side, and small batches for Python."""
+"""Cutting lineage in the shared folder, joins with a small side, small batches for Python, and compressed arrays."""
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,14 @@ def send_small_batches(spark: SparkSession) -> None:
     size = spark.sql(f"SET {_BATCH_SETTING}").first()["value"]
     if not size.isdigit() or int(size) > BATCH_BYTES:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def compressed(array: np.ndarray) -> bytes:
+    """Compressed with equal-ranking bytes side by side, which suits sorted numbers."""
+    planes = array.view(np.uint8).reshape(-1, array.itemsize).T if array.size else array.view(np.uint8)
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def expanded(raw: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -13,10 +13,13 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from .storage import compressed, expanded
 from .text import as_bytes, release_memory
 
 #: Words kept by a process; when the memory is full it starts afresh.
@@ -75,17 +78,29 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, max_length: int, end_id: int, keep_ids: bool = True) -> DataFrame:
+def expanded_ids(ids: Column) -> Column:
+    """The packed 32-bit ids of pieces that were made with ``compact``."""
+
+    @F.arrow_udf("binary")
+    def expand(column: pa.Array) -> pa.Array:
+        return pa.array([expanded(x, np.uint32).tobytes() for x in column.to_pylist()], pa.binary())
+
+    return expand(ids)
+
+
+def token_pieces(documents: DataFrame, tokenizer: str, max_length: int, end_id: int, compact: bool = False) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``max_length`` and one shorter rest.
 
     Returns ``doc_id``, ``start`` (ids before the piece), ``length``,
-    ``ids_crc32``, ``doc_tokens`` and, with ``keep_ids``, the ``ids`` as packed
-    little-endian 32-bit numbers.  A null or empty text has the end id alone.
+    ``ids_crc32``, ``doc_tokens`` and the ``ids`` as packed little-endian 32-bit
+    numbers.  With ``compact`` these are compressed to about a third, for pieces
+    that are stored and shuffled before :func:`expanded_ids` restores them.  A
+    null or empty text has the end id alone.
     ``tokenizer`` is the path of a tokenizer file that every machine has.
     """
     end, width = end_id.to_bytes(4, "little"), 4 * max_length
     schema = [pa.field("doc_id", pa.int64())] + [pa.field(c, pa.int64()) for c in ("start", "length", "ids_crc32", "doc_tokens")]
-    schema = pa.schema([*schema, *([pa.field("ids", pa.binary())] if keep_ids else [])])
+    schema = pa.schema([*schema, pa.field("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
@@ -95,13 +110,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_length: int, end_id:
                 ids = words.ids(raw) + end
                 for at in range(0, len(ids), width):
                     piece = ids[at : at + width]
-                    row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append((*row, piece) if keep_ids else row)
+                    kept = compressed(np.frombuffer(piece, np.uint32)) if compact else piece
+                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, kept))
             columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
         # The process lives on between tasks.  Its pieces are costly to encode and are kept; whole words are not.
         words.words.clear()
         release_memory()
 
-    kinds = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * keep_ids
+    kinds = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(cut, kinds)

@@ -1,5 +1,6 @@
 """The operators on single documents, against plain restatements over small texts made up for the tests."""
 
+import os
 import re
 import zlib
 
@@ -8,7 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from svcmaturity.llm import licenses, line_dedup, ngram_trie, packing, quality_rules, simhash, text, tokens, weak_labels
+from svcmaturity.llm import jobs, licenses, line_dedup, ngram_trie, packing, quality_rules, simhash, text, tokens, weak_labels
 
 PROSE = "The quick brown fox jumps over the lazy dog and then it rests in the warm sun of the garden. "
 TEXTS = [None, "", " \n\t", "one", "a a a a", "é ß ñ", "x" * 5000, PROSE * 3, "The THE the " * 90, "# | & $ %\n" * 40, "tab\x1cstays one word"]
@@ -99,8 +100,6 @@ def test_packing_places_every_piece_once():
 
 
 def test_pieces_hold_the_library_ids(spark, documents):
-    import os
-
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -114,6 +113,21 @@ def test_pieces_hold_the_library_ids(spark, documents):
         assert r["ids_crc32"] == zlib.crc32(r["ids"]) and len(r["ids"]) == 4 * r["length"]
 
 
+def test_training_sequences_can_be_built_from_packed_pieces(spark, documents, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    sequences, placed = {}, jobs.packed(documents).collect()
+    for r in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"])):
+        sequence = sequences.setdefault(r["sequence_id"], [])
+        assert len(sequence) == r["offset"]
+        sequence += np.frombuffer(r["ids"], "<u4").tolist()
+    for i, value in enumerate(TEXTS):
+        found = [x for r in sorted(placed, key=lambda r: r["start"]) if r["doc_id"] == i for x in sequences[r["sequence_id"]][r["offset"] :][: r["length"]]]
+        assert found == [*np.frombuffer(tokens.encoder(path).ids((value or "").encode()), "<u4").tolist(), jobs.END_OF_TEXT]
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    sums = {(r["doc_id"], r["start"]): r["ids_crc32"] for r in jobs.sequence_packing(spark, str(tmp_path)).collect()}
+    assert sums == {(r["doc_id"], r["start"]): zlib.crc32(r["ids"]) for r in placed}
+
+
 def test_misspelt_notice_is_found_with_its_span(spark):
     value = "Some text.\nLicenced under the Apachee License, 2.0. All Rights\nReserved by CC-BY."
     rows = spark.createDataFrame([(1, value), (2, "a plain text"), (3, None)], "doc_id long, text string")
