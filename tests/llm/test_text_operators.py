@@ -85,6 +85,21 @@ def test_boilerplate_goes_and_copies_do_not_make_it(spark):
     assert (found[200]["text"], found[201]["text"], found[202]["text"], found[203]["text"]) == ("menu\nelsewhere", None, "menu", "")
 
 
+def test_edited_copies_of_a_page_do_not_make_boilerplate(spark):
+    # Made-up pages: 40 of their own and 30 edited copies of one, all below the same menu.
+    random = np.random.default_rng(8)
+    line = lambda: " ".join(f"w{x}" for x in random.integers(0, 5000, 12))
+    page = [line() for _ in range(10)]
+    texts = ["\n".join(["home news", *(line() for _ in range(8))]) for _ in range(40)]
+    for i in range(30):
+        edited = list(page)
+        edited[i % 10] = edited[i % 10].replace(" ", f" new{i} ", 1)
+        texts.append("\n".join(["home news", *edited]))
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert found == {i: t.removeprefix("home news\n") for i, t in enumerate(texts)}
+
+
 def test_packing_places_every_piece_once():
     histogram = {10: 3, 7: 5, 3: 9, 1: 4}
     plan = packing.plan_packing(histogram, 10)
