@@ -31,8 +31,8 @@ from .text import as_bytes, mixed, word_hashes
 #: A line on more than this share of a site's pages is boilerplate,
 #: which takes in menus that belong to one of up to a dozen equal sections of a site;
 MAX_RATIO = 0.08
-#: if at least so many different pages of the site carry it.
-MIN_PAGES = 10
+#: if at least so many different pages of the site carry it: two may just quote each other.
+MIN_PAGES = 3
 #: Copies differ in at most so many of their sketches' 64 bits.  Pages that share a part J of all
 #: their word pairs differ in 32 * (1 - J) bits on average, so copies share about 0.7 or more.
 COPY_BITS = 10

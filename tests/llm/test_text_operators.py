@@ -85,6 +85,14 @@ def test_boilerplate_goes_and_copies_do_not_make_it(spark):
     assert (found[200]["text"], found[201]["text"], found[202]["text"], found[203]["text"]) == ("menu\nelsewhere", None, "menu", "")
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    words = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(10 * n + i, f"menu\n{words(10 * n + i)}", f"site of {n}") for n in (3, 4, 9) for i in range(n)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert found == {i: words(i) for i, _, _ in rows}
+
+
 def test_edited_copies_of_a_page_do_not_make_boilerplate(spark):
     # Made-up pages: 40 of their own and 30 edited copies of one, all below the same menu.
     random = np.random.default_rng(8)
