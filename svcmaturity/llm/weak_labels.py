@@ -8,12 +8,17 @@ bounded sample, which trains a linear scorer over hashed n-grams and the votes
 themselves.  The scorer generalises to documents on which the heuristics say
 nothing.
 
+One more heuristic looks for abusive words.  Abuse is found in texts of any form,
+so agreement with the others can't tell how accurate that vote is.  It stands by
+itself: an abusive text is bad, both as an example for the scorer and in the verdict.
+
 Null and empty texts are rejected.  Repeated rows get equal scores.  When the
 sample holds only one class, a document's posterior itself decides.
 """
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,20 +42,47 @@ FUNCTION_WORDS = (
 ).split()
 _FUNCTION_HASHES = np.sort(np.concatenate([word_hashes(w.encode()) for w in FUNCTION_WORDS]))
 
+#: Insults and swear words of the same languages.  Some have harmless uses, so one alone is no abuse.
+ABUSIVE_WORDS = (
+    "idiot idiots idiotic moron morons stupid dumb dumbass imbecile imbeciles dimwit halfwit loser losers scum scumbag scumbags vermin trash "
+    "filth pathetic worthless disgusting clown clowns creep jerk degenerate bastard bastards bitch bitches asshole assholes bullshit fuck "
+    "fucked fucker fucking motherfucker shit shitty crap dickhead prick slut whore cunt twat wanker retard retarded "
+    "idioten vollidiot trottel depp deppen dummkopf arschloch arschlöcher scheiße scheiss hurensohn hure schlampe wichser abschaum missgeburt "
+    "mistkerl drecksau fotze dumm widerlich erbärmlich wertlos "
+    "connard connards connasse salope salaud pute putain enculé merde débile crétin crétins abruti abrutis imbécile bouffon ordure bâtard "
+    "stupide minable pathétique "
+    "idiota idiotas imbécil estúpido estúpida gilipollas cabrón puta mierda pendejo hijoputa escoria asqueroso asquerosa patético inútil"
+).split()
+_ABUSIVE_HASHES = np.sort(np.concatenate([word_hashes(w.encode()) for w in ABUSIVE_WORDS]))
+_MARKS_TO_SPACES = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
+#: An abusive text has at least one abusive word among so many.
+_ABUSED_WORDS = 200
+
+
+def _places(found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the hashes are among the known ones, which are sorted."""
+    return known[np.minimum(np.searchsorted(known, found), known.size - 1)] == found
+
+
+def is_abusive(raw: bytes) -> bool:
+    """Two different abusive words or more, and not just a few in a long text."""
+    words = word_hashes(raw.lower().translate(_MARKS_TO_SPACES))
+    found = words[_places(words, _ABUSIVE_HASHES)]
+    return found.size * _ABUSED_WORDS >= words.size and np.unique(found).size > 1
+
 
 def _vote(value: float, good_to: float, bad_from: float) -> int:
     return GOOD if value <= good_to else BAD if value >= bad_from else SILENT
 
 
 def votes(raw: bytes, hashes: np.ndarray | None = None) -> tuple[int, ...]:
-    """The vote of each heuristic on one text."""
+    """The vote of each heuristic on one text; the last one is on abuse."""
     hashes = word_hashes(raw) if hashes is None else hashes
     n, chars, symbols, repeated_lines, repeated = statistics(raw, hashes)
     if not n:
-        return (BAD,) * 8
+        return (*(BAD,) * 8, SILENT)
     known = word_hashes(raw.lower())
-    places = np.minimum(np.searchsorted(_FUNCTION_HASHES, known), _FUNCTION_HASHES.size - 1)
-    function_share = float((_FUNCTION_HASHES[places] == known).mean())
+    function_share = float(_places(known, _FUNCTION_HASHES).mean())
     capitals = len(raw) - len(raw.translate(None, bytes(range(65, 91))))
     marks = len(raw) - len(raw.translate(None, b"!?"))
     lines = raw.count(b"\n") + 1
@@ -64,6 +96,7 @@ def votes(raw: bytes, hashes: np.ndarray | None = None) -> tuple[int, ...]:
         _vote(-np.unique(hashes).size / n, -0.4, -0.15) if long_enough else SILENT,
         _vote(repeated_lines / lines, 0.1, 0.5) if lines > 3 else SILENT,
         _vote(abs(chars / n - 6.5), 3.5, 7.0),
+        BAD if is_abusive(raw) else SILENT,
     )
 
 
@@ -77,22 +110,28 @@ def vote_marks(raw: bytes, hashes: np.ndarray) -> np.ndarray:
 class VoteModel:
     """``tables[class, heuristic, vote]`` in log probabilities, and the log prior of each class.
 
-    A heuristic that is silent says nothing either way, so its entry is 0.
+    A heuristic that is silent says nothing either way, so its entry is 0.  The
+    vote on abuse has no entry; it decides alone.
     """
 
     tables: np.ndarray
     prior: np.ndarray
 
-    def posterior(self, pattern: np.ndarray) -> np.ndarray:
-        """Probability of being good for each row of votes."""
-        pattern = np.atleast_2d(pattern)
+    def well_formed(self, pattern: np.ndarray) -> np.ndarray:
+        """Probability of being good by all votes but that on abuse, which the rows lack."""
         each = np.arange(pattern.shape[1])
         logs = [self.prior[c] + self.tables[c][each, pattern].sum(axis=1) for c in (BAD, GOOD)]
         return 1 / (1 + np.exp(np.clip(logs[BAD] - logs[GOOD], -60, 60)))
 
+    def posterior(self, pattern: np.ndarray) -> np.ndarray:
+        """Probability of being good for each row of votes."""
+        pattern = np.atleast_2d(pattern)
+        return np.where(pattern[:, -1] == BAD, 0.0, self.well_formed(pattern[:, :-1]))
+
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> VoteModel:
-    """Expectation-maximisation over vote patterns and how many documents show each."""
+    """Expectation-maximisation over vote patterns and how many documents show each, on all votes but that on abuse."""
+    patterns = patterns[:, :-1]
     good = (patterns == GOOD).sum(axis=1)
     bad = (patterns == BAD).sum(axis=1)
     # A bad vote is rarer and says more than a good one, so two of them outweigh the rest at the start.
@@ -106,7 +145,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
             for vote in (BAD, GOOD):
                 tables[c, :, vote] = np.log((mass @ (patterns == vote) + 1) / (mass @ (patterns != SILENT) + 2))
         model = VoteModel(tables, prior)
-        moved = model.posterior(patterns)
+        moved = model.well_formed(patterns)
         done = np.abs(moved - belief).max() < 1e-6
         belief = moved
         if done:
@@ -141,7 +180,7 @@ class QualityClassifier:
         return posterior(text)
 
     def good(self, text: Column) -> Column:
-        """Probability that a text is good; 0 for texts without words."""
+        """Probability that a text is good; 0 for abusive texts and those without words."""
         scorer = self.scorer
         if scorer is None:
             return self.believed(text)
@@ -149,7 +188,7 @@ class QualityClassifier:
         @F.arrow_udf("double")
         def score(column: pa.Array) -> pa.Array:
             hashed = ((raw, word_hashes(raw)) for raw in as_bytes(column))
-            return pa.array([scorer.probability(raw, h) if h.size else 0.0 for raw, h in hashed], pa.float64())
+            return pa.array([scorer.probability(raw, h) if h.size and not is_abusive(raw) else 0.0 for raw, h in hashed], pa.float64())
 
         return score(text)
 

@@ -68,6 +68,15 @@ def test_votes_alone_teach_the_classifier(spark):
     assert found.where("kept != (quality = 1)").count() == 0
 
 
+def test_abusive_texts_of_ordinary_form_are_rejected(spark):
+    rows = labelled(spark)
+    # Made-up abuse: every seventh text is insulted, most of them well-formed.
+    insulted = rows.withColumn("text", F.when(F.col("doc_id") % 7 == 0, F.concat("text", F.lit(" you idiot, pathetic loser."))).otherwise(F.col("text")))
+    found = weak_labels.classify(insulted, weak_labels.train(insulted)).join(rows, "doc_id")
+    assert found.where("kept != (quality = 1 and doc_id % 7 != 0)").count() == 0
+    assert not weak_labels.is_abusive(b"The clown met another clown at the circus.")
+
+
 def test_classifier_on_odd_rows(spark, documents):
     scored = weak_labels.classify(documents, weak_labels.train(documents))
     assert scored.count() == len(TEXTS)
