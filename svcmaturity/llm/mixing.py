@@ -139,17 +139,18 @@ def _prefix_ends(thin: DataFrame, leaves: DataFrame, names: list[str]) -> DataFr
         )
         running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("part"))
         ranges = ranges.withColumn("through", running).alias("r")
-        # The prefix ends in the first part that reaches the rest of the budget.
+        # The prefix ends in the first part with documents that reaches the rest of the budget.
+        reached = F.min(F.when(F.col("r.through") >= F.col("f.rest"), F.col("r.part")))
         whole = F.max(F.when(F.col("r.through") < F.col("f.rest"), F.struct("r.part", "r.through")))
         found = (
             here.join(ranges, [F.col(f"r.{n}").eqNullSafe(F.col(f"f.{n}")) for n in names], "left")
             .groupBy(*[F.col(f"f.{n}").alias(n) for n in names], "f.epochs", "f.rest", "f.start")
-            .agg(whole.alias("before"))
+            .agg(whole.alias("before"), reached.alias("reached"))
             .select(
                 *names,
                 "epochs",
                 (F.col("rest") - F.coalesce(F.col("before.through"), F.lit(0))).alias("rest"),
-                (F.col("start") + width * F.coalesce(F.col("before.part") + 1, F.lit(0))).alias("start"),
+                (F.col("start") + width * F.coalesce("reached", F.col("before.part") + 1, F.lit(0))).alias("start"),
             )
         )
         found = small_side(found)

@@ -91,6 +91,11 @@ def test_language_model_counts_and_gains(spark):
     assert held and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_mix_takes_the_document_that_reaches_the_budget(spark):
+    table = spark.createDataFrame([(i, "w " * 1000, f"s{i}") for i in range(5)], "doc_id long, text string, source string")
+    assert mixing.mix(table, {"source": F.col("source")}, {}, share=0.9).count() == 5
+
+
 def test_mix_follows_weights_and_shares_out_shortages(spark):
     rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 600 + [("en", "b")] * 50 + [("de", "c")] * 400 + [(None, None)] * 2)]
     table = spark.createDataFrame([*rows, (9999, None, "de", "c")], "doc_id long, text string, lang string, source string")
