@@ -1,6 +1,8 @@
 """Score texts with a language model learned from the same corpus.
 
-The model interpolates single words with word pairs.  Neither the vocabulary nor
+The model smooths word pairs with single words.  After a word seen n times, a pair's
+count and the single word's probability weigh n to :data:`PRIOR_WORDS`, so the
+probabilities of all words after it sum to one, but for the rounding of large counts.  Neither the vocabulary nor
 the pairs of a large corpus fit one machine, so both are dealt to shards by hash.
 Documents are read once, in chunks.  A chunk sends each shard its distinct words
 and pairs with their counts in training documents.  A shard adds up the counts of
@@ -9,7 +11,7 @@ counts, see :mod:`.ngram_trie`), and looks up what each chunk asked for.  Chunks
 then score their documents from the answers.
 
 What a shard receives is one entry for each chunk and distinct pair, so a word in
-every document is no more work than others.  Pairs seen once are not kept.
+every document is no more work than others. 
 
 Texts are compared in lower case (A to Z).  Each text ends with an end mark, which
 counts as a word, so null and empty texts consist of that mark alone.
@@ -30,10 +32,8 @@ from .ngram_trie import SuccessorTrie, restored
 from .storage import checkpointed, compressed, expanded
 from .text import as_bytes, mixed, word_hashes
 
-#: Share of a word's probability that comes from its own frequency, whatever stands before it.
-SINGLE_SHARE = 0.8
-#: Pairs seen less often in training documents are not kept.
-LEAST_PAIR_COUNT = 2
+#: How many words seen after a context weigh as much as the single words' probabilities.
+PRIOR_WORDS = 1000
 #: Bytes of text for which a shard is added, about.
 SHARD_BYTES = 16 << 20
 
@@ -132,7 +132,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     counts = [compressed(totals[np.searchsorted(known, w)]) for w in words]
     pairs = [expanded(x, np.uint64) for x in columns["pairs"]]
     keys, seen = _totals(pairs, [expanded(x, np.uint32) for x in columns["pair_counts"]])
-    kept = seen >= LEAST_PAIR_COUNT
+    kept = seen > 0
     trie = SuccessorTrie(keys[kept], seen[kept], _WORD_BITS)
     del keys, seen
     codes = [compressed(trie.codes_of(p)) for p in pairs]
@@ -172,9 +172,8 @@ def _score(shards: int, trained: int, vocabulary: int):
             here = counts[chunk.tokens]
             single = (here + 1) / (trained + vocabulary + 1)
             before = np.concatenate([[1], here[:-1]])
-            # The quantised count of a pair may exceed its context's; a share is at most 1.
-            follows = np.minimum(together / np.maximum(before, 1), 1.0)
-            mixture = np.log10(SINGLE_SHARE * single + (1 - SINGLE_SHARE) * follows)
+            # The rounded count of a pair may exceed its context's.
+            mixture = np.log10((np.minimum(together, before) + PRIOR_WORDS * single) / (before + PRIOR_WORDS))
             single = np.log10(single)
             mixture[chunk.starts] = single[chunk.starts]
             sums = [np.add.reduceat(x, chunk.starts) for x in ((here > 0).astype(np.int64), single, mixture)]

@@ -13,7 +13,9 @@ import mmap
 
 import numpy as np
 
-#: Value codes for each doubling; a code is off by at most half a step.
+#: Counts up to this one are their own codes.
+EXACT_COUNTS = 16
+#: Codes for each doubling of larger counts; a code is off by at most half a step.
 CODES_PER_DOUBLING = 8
 
 
@@ -39,13 +41,14 @@ class EliasFano:
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
-    """Codes from 1 for positive counts on a logarithmic scale; 0 stands for nothing."""
-    codes = 1 + np.rint(CODES_PER_DOUBLING * np.log2(np.maximum(counts, 1)))
-    return np.where(counts > 0, np.minimum(codes, 255), 0).astype(np.uint8)
+    """Codes for counts: small ones as they are, larger ones on a logarithmic scale."""
+    codes = EXACT_COUNTS + np.rint(CODES_PER_DOUBLING * np.log2(np.maximum(counts, 1) / EXACT_COUNTS))
+    return np.where(counts > EXACT_COUNTS, np.minimum(codes, 255), counts).astype(np.uint8)
 
 
 def restored(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, np.exp2((codes.astype(np.float64) - 1) / CODES_PER_DOUBLING), 0.0)
+    codes = codes.astype(np.float64)
+    return np.where(codes > EXACT_COUNTS, EXACT_COUNTS * np.exp2((codes - EXACT_COUNTS) / CODES_PER_DOUBLING), codes)
 
 
 def _mapped(array: np.ndarray) -> np.ndarray:
@@ -64,9 +67,9 @@ class SuccessorTrie:
         self.word_bits = np.uint64(word_bits)
         contexts = keys >> self.word_bits
         begins = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if keys.size else np.empty(0, np.int64)
-        self.contexts = EliasFano(contexts[begins], 1 << word_bits)
+        self.contexts = EliasFano(contexts[begins], int(contexts[-1]) + 1 if keys.size else 1)
         self.pointers = EliasFano(np.concatenate([begins, [keys.size]]), keys.size + 1)
-        self.words = _mapped((keys & np.uint64((1 << word_bits) - 1)).astype(np.uint32))
+        self.words = _mapped(keys & np.uint64((1 << word_bits) - 1))
         self.codes = _mapped(quantised(counts))
 
     def codes_of(self, keys: np.ndarray) -> np.ndarray:
@@ -75,7 +78,7 @@ class SuccessorTrie:
             return np.zeros(keys.size, np.uint8)
         contexts, pointers = self.contexts.values(), self.pointers.values().astype(np.int64)
         wanted = keys >> self.word_bits
-        words = (keys & np.uint64((1 << int(self.word_bits)) - 1)).astype(np.uint32)
+        words = keys & np.uint64((1 << int(self.word_bits)) - 1)
         at = np.minimum(np.searchsorted(contexts, wanted), contexts.size - 1)
         known = np.flatnonzero(contexts[at] == wanted)
         at, words = at[known], words[known]

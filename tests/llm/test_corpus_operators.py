@@ -96,6 +96,24 @@ def test_mix_takes_the_document_that_reaches_the_budget(spark):
     assert mixing.mix(table, {"source": F.col("source")}, {}, share=0.9).count() == 5
 
 
+def test_language_model_keeps_rare_pairs_and_sums_to_one(spark):
+    learned = [i for i in range(200) if not language_model.is_held_out(i)]
+    held = [i for i in range(200) if language_model.is_held_out(i)]
+    texts = ["a b", "a c", "a b", "d c", "b d a"]
+    words = ["a", "b", "c", "d", "unknown"]
+    rows = [*zip(learned, texts, strict=False), *((i, f"a {w}") for i, w in zip(held, words, strict=False)), (held[5], "a")]
+    found = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    split = [[*t.split(), None] for t in texts]
+    counts, pairs = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:], strict=False))
+    single = lambda w: (counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)
+    after = lambda c, w: (pairs[c, w] + language_model.PRIOR_WORDS * single(w)) / (counts[c] + language_model.PRIOR_WORDS)
+    for i, w in zip(held, words, strict=False):
+        assert math.isclose(found[i]["score"], math.log10(single("a") * after("a", w) * after(w, None)), rel_tol=1e-9)
+    ends = {w: after(w, None) for w in words}
+    total = sum(10 ** found[i]["score"] / single("a") / ends[w] for i, w in zip(held, words, strict=False)) + 10 ** found[held[5]]["score"] / single("a")
+    assert math.isclose(total, 1, rel_tol=1e-9)
+
+
 def test_mix_follows_weights_and_shares_out_shortages(spark):
     rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 600 + [("en", "b")] * 50 + [("de", "c")] * 400 + [(None, None)] * 2)]
     table = spark.createDataFrame([*rows, (9999, None, "de", "c")], "doc_id long, text string, lang string, source string")
