@@ -11,7 +11,8 @@ counts, see :mod:`.ngram_trie`), and looks up what each chunk asked for.  Chunks
 then score their documents from the answers.
 
 What a shard receives is one entry for each chunk and distinct pair, so a word in
-every document is no more work than others. 
+every document is no more work than others.  A pair's key has 64 bits that depend on
+both words in full, so different pairs stay apart however large the vocabulary is.
 
 Texts are compared in lower case (A to Z).  Each text ends with an end mark, which
 counts as a word, so null and empty texts consist of that mark alone.
@@ -37,7 +38,8 @@ PRIOR_WORDS = 1000
 #: Bytes of text for which a shard is added, about.
 SHARD_BYTES = 16 << 20
 
-_WORD_BITS = 24
+#: Bits of a pair's key that tell it from others whose contexts begin alike.
+_WORD_BITS = 48
 _END = np.uint64(0x5EED0FE4D)
 _NO_PAIR = np.uint64(2**64 - 1)
 
@@ -65,6 +67,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _CHUNK = "chunk string, ids array<bigint>, lengths binary, held binary, words binary, tokens binary"
 
 
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys that begin with bits of the context and end with bits of the whole pair."""
+    contexts = mixed(contexts)
+    low = np.uint64(_WORD_BITS)
+    return (contexts >> low << low) | (mixed(contexts + mixed(words)) >> np.uint64(64 - _WORD_BITS))
+
+
 class _Chunk:
     def __init__(self, lengths: bytes, held: bytes, words: bytes, tokens: bytes):
         self.lengths, self.held = expanded(lengths, np.int64), expanded(held, np.bool_)
@@ -73,10 +82,8 @@ class _Chunk:
 
     def pairs(self) -> np.ndarray:
         """The key of each word and its predecessor; a text's first word has none."""
-        ids = mixed(self.words) >> np.uint64(64 - _WORD_BITS)
-        ids = ids[self.tokens]
-        keys = np.empty(ids.size, np.uint64)
-        keys[1:] = (ids[:-1] << np.uint64(_WORD_BITS)) | ids[1:]
+        keys = np.empty(self.tokens.size, np.uint64)
+        keys[1:] = pair_keys(self.words[self.tokens[:-1]], self.words[self.tokens[1:]])
         keys[self.starts] = _NO_PAIR
         return keys
 

@@ -114,6 +114,12 @@ def test_language_model_keeps_rare_pairs_and_sums_to_one(spark):
     assert math.isclose(total, 1, rel_tol=1e-9)
 
 
+def test_pair_keys_stay_distinct_in_a_large_vocabulary():
+    words = np.random.default_rng(9).integers(0, 2**64, 3_000_000, np.uint64)
+    assert np.unique(language_model.pair_keys(words[:1], words)).size == words.size
+    assert np.unique(language_model.pair_keys(words, words[:1])).size == words.size
+
+
 def test_mix_follows_weights_and_shares_out_shortages(spark):
     rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 600 + [("en", "b")] * 50 + [("de", "c")] * 400 + [(None, None)] * 2)]
     table = spark.createDataFrame([*rows, (9999, None, "de", "c")], "doc_id long, text string, lang string, source string")
