@@ -1,14 +1,15 @@
 """Score texts with a language model learned from the same corpus.
 
-The model smooths word pairs with single words.  After a word seen n times, a pair's
-count and the single word's probability weigh n to :data:`PRIOR_WORDS`, so the
-probabilities of all words after it sum to one, but for the rounding of large counts.  Neither the vocabulary nor
-the pairs of a large corpus fit one machine, so both are dealt to shards by hash.
-Documents are read once, in chunks.  A chunk sends each shard its distinct words
-and pairs with their counts in training documents.  A shard adds up the counts of
-all chunks, builds its part of the model (for pairs a compact trie of quantised
-counts, see :mod:`.ngram_trie`), and looks up what each chunk asked for.  Chunks
-then score their documents from the answers.
+The model smooths word pairs with single words.  After a word seen n times, pair
+counts and the single words' probabilities weigh n to :data:`PRIOR_WORDS`, so the
+probabilities of all words after it sum to one, but for the rounding of large counts.
+
+Neither the vocabulary nor the pairs of a large corpus fit one machine, so both are
+dealt to shards by hash.  Documents are read once, in chunks.  A chunk sends each
+shard its distinct words and pairs with their counts in training documents.  A shard
+adds up the counts of all chunks, builds its part of the model (for pairs a compact
+trie of quantised counts, see :mod:`.ngram_trie`), and looks up what each chunk asked
+for.  Chunks then score their documents from the answers.
 
 What a shard receives is one entry for each chunk and distinct pair, so a word in
 every document is no more work than others.  A pair's key has 64 bits that depend on
