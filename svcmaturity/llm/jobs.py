@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_model, licenses, line_dedup, mixing, packing, repeats, simhash, tokens, top_k, weak_labels
+from . import (
+    language_model,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    personal_data,
+    ranked_search,
+    repeats,
+    resampling,
+    simhash,
+    tokens,
+    top_k,
+    weak_labels,
+)
 from . import quality_rules as rules
 from .storage import send_small_batches
 
@@ -100,3 +114,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability by a model learned from six sevenths of them."""
     return language_model.score_texts(table(spark, tables_dir, "documents"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=10, seed=2024)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    send_small_batches(spark)
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 10)
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards, phone numbers, and other personal data in every document."""
+    model = personal_data.train(personal_data.labelled_sentences())
+    return personal_data.personal_data(table(spark, tables_dir, "documents"), model)

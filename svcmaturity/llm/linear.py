@@ -68,7 +68,7 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _minimise(gradient, x: np.ndarray, steps: int, rate: float) -> np.ndarray:
+def minimise(gradient, x: np.ndarray, steps: int, rate: float) -> np.ndarray:
     """Gradient descent with a step size of its own for each coordinate."""
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for t in range(1, steps + 1):
@@ -110,7 +110,7 @@ def fit(
         out[-1] += miss.sum()
         return out + penalty * x
 
-    x = _minimise(gradient, np.zeros((1 << BITS) + 1), steps, 0.1)
+    x = minimise(gradient, np.zeros((1 << BITS) + 1), steps, 0.1)
     weights, bias = x[:-1].astype(np.float32), float(x[-1])
     check = np.flatnonzero(held) if held.any() else train
     scores = np.array([float(weights[buckets[i]] @ shares[i]) for i in check]) + bias
@@ -120,7 +120,7 @@ def fit(
         miss = _sigmoid(p[0] * scores + p[1]) - seen
         return np.array([(miss * scores).mean() + 1e-3 * (p[0] - 1), miss.mean()])
 
-    slope, offset = _minimise(calibration, np.array([1.0, 0.0]), 400, 0.05)
+    slope, offset = minimise(calibration, np.array([1.0, 0.0]), 400, 0.05)
     return LinearModel(weights, float(slope), float(offset + slope * bias), marks)
 
 

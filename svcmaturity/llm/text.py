@@ -18,6 +18,8 @@ import pyarrow as pa
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+_ALPHANUMERIC = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
+_TO_ALPHANUMERIC = bytes(c if c in _ALPHANUMERIC else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _SPACE = np.zeros(256, bool)
 _SPACE[list(WHITE_SPACE)] = True
 _BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -78,6 +80,15 @@ def slices(raw: bytes) -> list[bytes]:
     return [*out, raw[start:]]
 
 
+def alphanumeric_words(raw: bytes) -> Iterator[list[bytes]]:
+    """Runs of ASCII letters, digits and all other characters beyond ASCII, with A to Z in lower case.
+
+    They come in lists, several for a long text, so that few words are in memory at a time.
+    """
+    for part in slices(raw.translate(_TO_ALPHANUMERIC)):
+        yield part.split()
+
+
 def word_hashes_of_slice(raw: bytes) -> np.ndarray:
     codes = np.frombuffer(raw, np.uint8)
     if not codes.size:
