@@ -34,15 +34,13 @@ def security_scores(star: DataFrame, spec: FeedSpec) -> DataFrame:
 
     The previous row is the one just before within (geografia, service1_name),
     ordered by fecha, service1_id, then the measures, NULL first; every row
-    takes part and gaps of months are ignored.  The series is split by
-    (fecha, service1_id) buckets so a catch-all service does not land in one
-    task (see :func:`previous_in_series`)."""
+    takes part and gaps of months are ignored.  A catch-all service is spread
+    over tasks (see :func:`previous_in_series`)."""
     rows = star.withColumn("fecha", month_start(F.col("fecha")))
     with_prev = previous_in_series(
         rows,
         series=["geografia", "service1_name"],
-        bucket=["fecha", "service1_id"],
-        within=list(spec.measures),
+        order=["fecha", "service1_id", *spec.measures],
         cols=[VULNS, LINES],
     )
     lines, v = F.col(LINES), F.col(VULNS)

@@ -2,61 +2,52 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 
-def previous_in_series(
-    df: DataFrame,
-    series: Sequence[str],
-    bucket: Sequence[str],
-    within: Sequence[str],
-    cols: Sequence[str],
-    prefix: str = "prev_",
-) -> DataFrame:
-    """Add ``prefix + c`` for each of ``cols``: the value of the previous row of
-    the same ``series`` in the order of the columns ``(bucket..., within...)``,
-    each ascending with NULL first (the same result as ``lag(c)`` over that
-    window).
 
-    A plain ``lag`` window puts a whole series into one task, so a catch-all
-    series holding a large share of the rows would run on a single core.
-    Here the series is split into buckets (the leading order columns, such as
-    date and service id):
+def dealt_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted by ``order`` (ascending, NULL first) over many tasks, with their task's number in ``_part``.
+
+    Rows that are equal in all these columns are told apart by ``_row``, so no key, however common, needs to fit in one task.
+    """
+    checkpoint_dir(df.sparkSession)
+    # A sort reads its input twice, first to find ranges of equal size, so the input is computed once beforehand.
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    in_order = rows.orderBy(*[F.col(c).asc_nulls_first() for c in order], "_row")
+    return in_order.withColumn("_part", F.spark_partition_id()).checkpoint()
 
-    1. the last row of each bucket, an aggregate with map-side partial
-       results, so only one row per bucket and task is shuffled;
-    2. ``lag`` of those last rows over the buckets of each series, a window
-       over one row per bucket;
-    3. one marker row per bucket carrying the previous bucket's last row is
-       added in front of the bucket's rows, and a single ``lag`` over each
-       bucket gives every row its predecessor; the markers are then dropped.
 
-    No task holds more than one bucket's rows, there is no join, and NULL keys
-    group like any other value.
+def previous_in_series(df: DataFrame, series: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each of ``cols``: the value of the previous row of
+    the same ``series`` in the order of the columns ``order``, each ascending
+    with NULL first (the same result as ``lag(c)`` over that window).
+
+    A plain ``lag`` window puts a whole series into one task, so a catch-all
+    series holding a large share of the rows would run on a single core.  Here
+    all rows are sorted by series and order and dealt to tasks in ranges of equal
+    size.  Each task looks back within its range, and gets the last row of the
+    range before it as a marker in front of its own.
     """
-    series = list(series)
-    bucket = list(bucket)
-    within = list(within)
-    keys = series + bucket
+    keys = [*series, *order]
+    parts = dealt_in_order(df, keys)
+    carried = F.struct(*[F.col(c).alias(f"s{i}") for i, c in enumerate(series)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    place = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate([*keys, "_row"])])
+    # One row for each range, so a single window over them stays small.
+    last = parts.groupBy("_part").agg(F.max_by(carried, place).alias("_last"))
+    markers = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_last")).checkpoint()
 
-    # Sort key of a row within its bucket as one struct: struct order compares
-    # field by field with NULL lowest, the window's own order.
-    within_key = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(within)]) if within else F.lit(0)
-    tails = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), within_key).alias("_tail"))
-    w_bucket = Window.partitionBy(*series).orderBy(*[F.col(b).asc_nulls_first() for b in bucket])
-    markers = tails.select(
-        *keys,
-        F.lit(0).alias("_marker_first"),
-        *[F.lag("_tail").over(w_bucket)[c].alias(c) for c in cols],
-    )
-    rows = df.withColumn("_marker_first", F.lit(1))
-    both = rows.unionByName(markers, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy(F.col("_marker_first"), *[F.col(c).asc_nulls_first() for c in within])
-    lagged = both.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
-    return lagged.where(F.col("_marker_first") == 1).drop("_marker_first")
+    both = parts.withColumn("_last", carried).withColumn("_own", F.lit(1)).unionByName(markers.withColumn("_own", F.lit(0)), allowMissingColumns=True)
+    in_range = Window.partitionBy("_part").orderBy("_own", *[F.col(c).asc_nulls_first() for c in keys], "_row")
+    found = both.withColumn("_before", F.lag("_last").over(in_range)).where("_own = 1")
+    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_before.s{i}")) for i, c in enumerate(series)])
+    same = same & F.col("_before").isNotNull()
+    return found.select(*df.columns, *[F.when(same, F.col(f"_before.v{i}")).alias(prefix + c) for i, c in enumerate(cols)])
 
 
 def keep_last_n(df: DataFrame, keys: Sequence[str], order_col: str, n: int, position: str = "position") -> DataFrame:

@@ -37,7 +37,9 @@ def geography_dimension(valid: DataFrame) -> DataFrame:
     """One row per upper-cased geography, labelled with its smallest spelling in
     binary order and numbered from 1 by that label.  'Peru' and 'PERU' share a
     row; 'PERÚ' and 'PERU' do not."""
-    names = valid.groupBy(normalize_key(F.col("geografia")).alias("_key")).agg(F.min("geografia").alias("nombre_geografia"))
+    # Spark hashes plain keys; a smallest text makes it sort, so that step gets each spelling once.
+    spellings = valid.select("geografia").distinct()
+    names = spellings.groupBy(normalize_key(F.col("geografia")).alias("_key")).agg(F.min("geografia").alias("nombre_geografia"))
     return names.select(
         F.row_number().over(Window.orderBy("nombre_geografia")).cast("int").alias("geografia_id"),
         "nombre_geografia",
@@ -50,10 +52,12 @@ def service_dimension(valid: DataFrame, spec: FeedSpec) -> DataFrame:
     Newest is the greatest ``(fecha, service1_name, uol1_name, uol2_name)``,
     NULL lowest and text in binary order, so a renamed service carries its
     newest name for its whole history."""
-    newest = F.max(F.struct("fecha", "service1_name", "uol1_name", "uol2_name"))
+    labels = ["service1_name", "uol1_name", "uol2_name"]
+    # The newest date of each set of labels comes from hashing; only these few rows are sorted for the greatest struct.
+    dated = valid.groupBy("service1_id", *labels).agg(F.max("fecha").alias("fecha"))
     return (
-        valid.groupBy("service1_id")
-        .agg(newest.alias("_n"))
+        dated.groupBy("service1_id")
+        .agg(F.max(F.struct("fecha", *labels)).alias("_n"))
         .select(
             F.col("service1_id").alias("servicio_n1_id"),
             F.col("_n.service1_name").alias("nombre_servicio"),

@@ -1,12 +1,14 @@
 """One feed's job from the landing tables to the published KPI view.
 
-The stages are lazy DataFrames; :func:`full_refresh` materialises them in
-order into a new version folder and publishes it last:
-
     header audit -> current delivery -> bronze snapshot -> silver rows
     -> quarantine of rows that cannot enter the star -> dimensions -> fact
     -> star audit -> KPI table -> KPI view
 
+:class:`FeedJob` has one property for each stage.  Asking for a stage runs the
+stages before it that it needs, and no others.  A job with a version folder writes
+every stage that it runs there; :func:`full_refresh` runs all of them and
+publishes the result last.
+
 Only the current delivery's rows are read: its id is resolved from the small
 deliveries listing first, so the filter reaches the Parquet scan.
 """
@@ -52,13 +54,28 @@ class StarAuditFailed(RuntimeError):
     """The new star breaks a key or NOT NULL rule; nothing was published."""
 
 
+# The property of FeedJob that computes each table.
+_STAGES = {
+    AUDIT: "audit",
+    BRONZE: "bronze",
+    SILVER: "clean",
+    QUARANTINE: "quarantine",
+    DIM_TIME: "dim_time",
+    DIM_GEO: "dim_geo",
+    DIM_SERVICE: "dim_service",
+    FACT: "fact",
+    STAR_AUDIT: "star_audit",
+    KPIS: "kpis",
+}
+
+
 @dataclass
 class FeedJob:
-    """Lazy stages of one feed over a deliveries listing and the feed's rows.
+    """Stages of one feed over a deliveries listing and the feed's rows.
 
-    ``materialize`` is used for the small tables that later joins broadcast:
-    by default they are checkpointed to the session's reliable checkpoint
-    folder; :func:`full_refresh` writes them into the version folder instead.
+    With a ``version_path`` each stage is written there once, when it is first
+    needed, and read back.  Without one the stages stay lazy, and only the
+    dimensions, which several later stages join, are checkpointed.
     """
 
     spark: SparkSession
@@ -67,8 +84,6 @@ class FeedJob:
     rows: DataFrame
     delivery: tuple | None = None
     version_path: str | None = None
-    # Silver rows with their date and quarantine reason, when already written.
-    silver_flagged: DataFrame | None = None
 
     def __post_init__(self):
         if self.delivery is None:
@@ -78,44 +93,41 @@ class FeedJob:
     def delivery_id(self):
         return None if self.delivery is None else self.delivery[0]
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a dimension into the version folder, or checkpoint it."""
+    def table(self, name: str) -> DataFrame:
+        """The table of one stage."""
+        return getattr(self, _STAGES[name])
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
         if self.version_path is None:
-            checkpoint_dir(self.spark)
-            return df.checkpoint(eager=True)
+            return df
         path = f"{self.version_path}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    @cached_property
-    def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(time, geography, service) dimensions, materialised; Spark broadcasts those that its size limit allows."""
-        return (
-            self.materialize(star.time_dimension(self.valid), DIM_TIME),
-            self.materialize(star.geography_dimension(self.valid), DIM_GEO),
-            self.materialize(star.service_dimension(self.valid, self.spec), DIM_SERVICE),
-        )
+    def _dimension(self, df: DataFrame, name: str) -> DataFrame:
+        if self.version_path is None:
+            checkpoint_dir(self.spark)
+            return df.checkpoint(eager=True)
+        return self._kept(df, name)
 
     @cached_property
     def audit(self) -> DataFrame:
-        return audit_ops.header_audit(self.deliveries.where(F.col("feed") == self.spec.name), [self.spec])
+        return self._kept(audit_ops.header_audit(self.deliveries.where(F.col("feed") == self.spec.name), [self.spec]), AUDIT)
 
     @cached_property
     def bronze(self) -> DataFrame:
         """The chosen delivery's rows, repeated lines included, spread over the
         cores when the scan yields fewer partitions (see :func:`spread`)."""
         if self.delivery is None:
-            raise NoAcceptedDelivery(self.spec.name)
-        return spread(self.spark, self.rows.where(F.col("delivery_id") == F.lit(self.delivery_id)))
+            raise NoAcceptedDelivery(f"no accepted {self.spec.name} delivery")
+        return self._kept(spread(self.spark, self.rows.where(F.col("delivery_id") == F.lit(self.delivery_id))), BRONZE)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_rows(self.bronze, self.spec)
+        return self._kept(cleaning.clean_rows(self.bronze, self.spec), SILVER)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        if self.silver_flagged is not None:
-            return self.silver_flagged
         return cleaning.flag_rows(self.clean)
 
     @cached_property
@@ -124,34 +136,37 @@ class FeedJob:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return cleaning.quarantined_rows(self.flagged)
+        return self._kept(cleaning.quarantined_rows(self.flagged), QUARANTINE)
 
-    @property
+    @cached_property
     def dim_time(self) -> DataFrame:
-        return self.dimensions[0]
+        return self._dimension(star.time_dimension(self.valid), DIM_TIME)
 
-    @property
+    @cached_property
     def dim_geo(self) -> DataFrame:
-        return self.dimensions[1]
+        return self._dimension(star.geography_dimension(self.valid), DIM_GEO)
 
-    @property
+    @cached_property
     def dim_service(self) -> DataFrame:
-        return self.dimensions[2]
+        return self._dimension(star.service_dimension(self.valid, self.spec), DIM_SERVICE)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_table(self.valid, self.dim_time, self.dim_geo, self.spec)
+        return self._kept(star.fact_table(self.valid, self.dim_time, self.dim_geo, self.spec), FACT)
 
-    def star_rows(self, fact: DataFrame | None = None) -> DataFrame:
-        f = self.fact if fact is None else fact
-        return star.star_join(f, self.dim_time, self.dim_geo, self.dim_service, self.spec)
+    @cached_property
+    def star_audit(self) -> DataFrame:
+        return self._kept(star.star_audit(self.dim_time, self.dim_geo, self.dim_service, self.fact, self.spec), STAR_AUDIT)
 
-    def star_audit(self, fact: DataFrame | None = None) -> DataFrame:
-        f = self.fact if fact is None else fact
-        return star.star_audit(self.dim_time, self.dim_geo, self.dim_service, f, self.spec)
+    def star_rows(self) -> DataFrame:
+        return star.star_join(self.fact, self.dim_time, self.dim_geo, self.dim_service, self.spec)
 
-    def kpis(self, fact: DataFrame | None = None) -> DataFrame:
-        return kpis.score_rows(self.star_rows(fact), self.spec)
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return self._kept(kpis.score_rows(self.star_rows(), self.spec), KPIS)
+
+    def security_scores(self) -> DataFrame:
+        return kpis.security_scores(self.star_rows(), self.spec)
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -203,9 +218,13 @@ def full_refresh(
     store: TableStore | None = None,
     run_id: str | None = None,
     delivery: tuple | None = None,
+    state: str | None = None,
 ) -> Publication:
     """Run the feed's whole job and publish it; returns the new publication.
 
+    ``source`` names where the rows come from; ``state`` may tell apart what was
+    there at different times (see :func:`current_publication`).
+
     Every table is written into a new version folder; the star is audited
     before anything is published, and the manifest row that makes the load
     current is written last, so a failure at any step leaves the previously
@@ -213,43 +232,26 @@ def full_refresh(
     """
     store = store or TableStore(store_root(spark))
     run_id = run_id or new_run_id()
-    version_path = store.version_path(spec.name, run_id)
-    landing = FeedJob(spark, spec, deliveries, rows, delivery=delivery, version_path=version_path)
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        store.write(df, f"{version_path}/{name}")
-        return spark.read.parquet(f"{version_path}/{name}")
-
-    written(landing.audit, AUDIT)
-    if landing.delivery is None:
-        raise NoAcceptedDelivery(f"no accepted {spec.name} delivery")
-
-    bronze = written(landing.bronze, BRONZE)
-    silver = written(cleaning.clean_rows(bronze, spec), SILVER)
-    flagged = cleaning.flag_rows(silver)
-    written(cleaning.quarantined_rows(flagged), QUARANTINE)
-
-    # The dimensions are written first, then the fact that refers to them.
-    job = FeedJob(
-        spark, spec, deliveries, rows, delivery=landing.delivery, version_path=version_path, silver_flagged=flagged
-    )
-    job.dimensions
-    fact = written(job.fact, FACT)
-
-    audit = written(job.star_audit(fact), STAR_AUDIT)
-    failed = audit.where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0)).collect()
+    job = FeedJob(spark, spec, deliveries, rows, delivery=delivery, version_path=store.version_path(spec.name, run_id))
+    for name in (AUDIT, BRONZE, SILVER, QUARANTINE):
+        job.table(name)
+    failed = job.star_audit.where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0)).collect()
     if failed:
         raise StarAuditFailed(", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in failed))
-
-    written(job.kpis(fact), KPIS)
-    version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1])
+    job.kpis
+    version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1], state)
     publication = Publication(spark, spec, version)
     publication.kpis.createOrReplaceTempView(spec.kpi_view)
     return publication
 
 
-def current_publication(spark: SparkSession, spec: FeedSpec, source: str | None = None, store: TableStore | None = None) -> Publication | None:
-    """The feed's currently published load (optionally of one source), or None."""
+def current_publication(
+    spark: SparkSession, spec: FeedSpec, source: str | None = None, store: TableStore | None = None
+) -> Publication | None:
+    """The feed's currently published load (optionally of one source), or None.
+
+    Its ``version.state`` says which state of the source it was made from.
+    """
     store = store or TableStore(store_root(spark))
     version = store.current(spark, PUBLISHED, spec.name, source)
     return None if version is None else Publication(spark, spec, version)

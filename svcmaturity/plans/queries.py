@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
-from ..operators import cleaning, drilldown, export, kpis, monitoring, portfolio, quality
+from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
 from ..session import new_run_id, store_root
 from ..sources.store import TableStore
-from ..sources.tables import read_deliveries, read_feed_rows
+from ..sources.tables import read_deliveries, read_feed_rows, table_path
 from ..streaming.arrival import read_deliveries_stream, refresh_on_arrival
 from . import feed_job as fj
 
@@ -44,70 +43,57 @@ def _current_deliveries(spark: SparkSession, tables_dir: str) -> dict[str, tuple
     return {r["feed"]: (r["delivery_id"], r["arrived_at"]) for r in rows}
 
 
-def _source(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> str:
-    """Names the folder and the state of the feed's raw files, so that a load of replaced rows is not taken for theirs."""
-    files = read_feed_rows(spark, tables_dir, spec).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    state = files.distinct().agg(F.expr("bit_xor(xxhash64(*))")).first()[0]
-    return f"{tables_dir}#{state}"
+def _state(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> str:
+    """Tells apart what the feed's raw files were at different times, from their names, sizes and times alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, spec.raw_table))
+    return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0])
 
 
-def publication(
-    spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None, fresh: bool = False
-) -> fj.Publication | None:
+def publication(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dict | None = None) -> fj.Publication | None:
     """The feed's published load of this folder's current delivery, running the
-    full refresh when none is published yet, when the raw files have changed, or
-    always with ``fresh``; None when no delivery is accepted."""
+    full refresh when none is published yet or when the raw files have changed;
+    None when no delivery is accepted."""
     current = _current_deliveries(spark, tables_dir) if current is None else current
     delivery = current.get(spec.name)
     if delivery is None:
         return None
-    source = _source(spark, tables_dir, spec)
-    key = (store_root(spark), source, spec.name)
+    state = _state(spark, tables_dir, spec)
+    fits = lambda pub: pub is not None and (pub.version.delivery_id, pub.version.state) == (delivery[0], state)
+    key = (store_root(spark), tables_dir, spec.name)
     pub = _PUBLISHED.get(key)
-    if pub is None or pub.version.delivery_id != delivery[0]:
-        pub = fj.current_publication(spark, spec, source=source)
-    if fresh or pub is None or pub.version.delivery_id != delivery[0]:
-        deliveries = read_deliveries(spark, tables_dir)
-        rows = read_feed_rows(spark, tables_dir, spec)
-        pub = fj.full_refresh(spark, spec, deliveries, rows, source=source, delivery=delivery)
+    if not fits(pub):
+        pub = fj.current_publication(spark, spec, source=tables_dir)
+    if not fits(pub):
+        pub = _refreshed(spark, tables_dir, spec, delivery, state)
     else:
         pub.kpis.createOrReplaceTempView(spec.kpi_view)
     _PUBLISHED[key] = pub
     return pub
 
 
-class _Unpublished:
-    """Stands for a feed without an accepted delivery: every table is empty and has its usual columns."""
-
-    version = SimpleNamespace(delivery_id=None, arrived_at=None)
+def _refreshed(spark: SparkSession, tables_dir: str, spec: FeedSpec, delivery: tuple | None = None, state: str | None = None) -> fj.Publication:
+    """Run the feed's whole job over the folder's current delivery and publish it."""
+    deliveries, rows = read_deliveries(spark, tables_dir), read_feed_rows(spark, tables_dir, spec)
+    state = state or _state(spark, tables_dir, spec)
+    return fj.full_refresh(spark, spec, deliveries, rows, source=tables_dir, delivery=delivery, state=state)
 
-    def __init__(self, spark: SparkSession, tables_dir: str, spec: FeedSpec):
-        rows = read_feed_rows(spark, tables_dir, spec).where("false")
-        self.job = fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), rows, delivery=(-1, None))
 
-    def table(self, name: str) -> DataFrame:
-        tables = {
-            fj.BRONZE: lambda: self.job.bronze,
-            fj.SILVER: lambda: self.job.clean,
-            fj.QUARANTINE: lambda: self.job.quarantine,
-            fj.DIM_TIME: lambda: self.job.dim_time,
-            fj.DIM_GEO: lambda: self.job.dim_geo,
-            fj.DIM_SERVICE: lambda: self.job.dim_service,
-            fj.FACT: lambda: self.job.fact,
-            fj.STAR_AUDIT: lambda: self.job.star_audit(),
-            fj.KPIS: lambda: self.job.kpis(),
-        }
-        return tables[name]()
+def _unpublished(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.FeedJob:
+    """Stands for a feed without an accepted delivery: every table is empty and has its usual columns."""
+    rows = read_feed_rows(spark, tables_dir, spec).where("false")
+    return fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), rows, delivery=(-1, None))
 
-    def star_rows(self) -> DataFrame:
-        return self.job.star_rows()
 
-    def security_scores(self) -> DataFrame:
-        return kpis.security_scores(self.star_rows(), self.job.spec)
+def _new_load(spark: SparkSession, tables_dir: str, spec: FeedSpec, delivery: tuple | None) -> fj.FeedJob:
+    """A load of the current delivery that is written stage by stage, as far as it is asked for, and not published."""
+    if delivery is None:
+        return _unpublished(spark, tables_dir, spec)
+    version = TableStore(store_root(spark)).version_path(spec.name, new_run_id())
+    return fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), read_feed_rows(spark, tables_dir, spec), delivery, version)
 
 
-def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec, fresh: bool = False) -> fj.Publication | _Unpublished:
-    return publication(spark, tables_dir, spec, fresh=fresh) or _Unpublished(spark, tables_dir, spec)
+def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Publication | fj.FeedJob:
+    return publication(spark, tables_dir, spec) or _unpublished(spark, tables_dir, spec)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -143,15 +129,16 @@ def _all_kpis(spark: SparkSession, tables_dir: str) -> list[tuple[FeedSpec, Data
     return [(spec, feed_kpis(spark, tables_dir, spec, current)) for spec in FEEDS]
 
 
-def _per_feed(spark: SparkSession, tables_dir: str, build, feeds=FEEDS, fresh: bool = False) -> DataFrame:
-    """Union of ``build(spec, publication)`` over the feeds that have a publication; no rows when none has."""
-    frames = []
+def _per_feed(spark: SparkSession, tables_dir: str, build, load=publication) -> DataFrame:
+    """Union of ``build(spec, load)`` over the feeds that have an accepted delivery; no rows when none has."""
     current = _current_deliveries(spark, tables_dir)
-    for spec in feeds:
-        pub = publication(spark, tables_dir, spec, current, fresh)
-        if pub is not None:
-            frames.append(build(spec, pub))
-    return _union(frames or [build(feeds[0], _Unpublished(spark, tables_dir, feeds[0])).where("false")])
+    frames = [build(spec, load(spark, tables_dir, spec, current)) for spec in FEEDS if spec.name in current]
+    return _union(frames or [build(FEEDS[0], _unpublished(spark, tables_dir, FEEDS[0])).where("false")])
+
+
+def _per_new_load(spark: SparkSession, tables_dir: str, build) -> DataFrame:
+    """As :func:`_per_feed`, over new loads that run only the stages ``build`` asks for."""
+    return _per_feed(spark, tables_dir, build, lambda s, folder, spec, current: _new_load(s, folder, spec, current[spec.name]))
 
 
 def _valid(pub: fj.Publication) -> DataFrame:
@@ -175,16 +162,16 @@ def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's current delivery, landed as its bronze snapshot, with its row count."""
 
-    def build(spec, pub):
-        version = pub.version
-        return pub.table(fj.BRONZE).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    def build(spec, load):
+        delivery_id, arrived_at = load.delivery
+        return load.bronze.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(spec.name).alias("feed"),
-            F.lit(version.delivery_id).cast("bigint").alias("delivery_id"),
-            F.lit(version.arrived_at).cast("timestamp").alias("arrived_at"),
+            F.lit(delivery_id).cast("bigint").alias("delivery_id"),
+            F.lit(arrived_at).cast("timestamp").alias("arrived_at"),
             "n_rows",
         )
 
-    return _per_feed(spark, tables_dir, build, fresh=True)
+    return _per_new_load(spark, tables_dir, build)
 
 
 def _clean(spark, tables_dir, spec) -> DataFrame:
@@ -213,15 +200,12 @@ def measure_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows set aside from the star, per feed and first failing reason."""
-    return _per_feed(
-        spark,
-        tables_dir,
-        lambda spec, pub: pub.table(fj.QUARANTINE)
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(spec.name).alias("feed"), "reason", "n_rows"),
-        fresh=True,
-    )
+
+    def build(spec, load):
+        counted = load.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+        return counted.select(F.lit(spec.name).alias("feed"), "reason", "n_rows")
+
+    return _per_new_load(spark, tables_dir, build)
 
 
 def export_silver(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> tuple[DataFrame, str]:
@@ -256,9 +240,7 @@ def ci_silver_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _full_refresh(spark, tables_dir, spec) -> DataFrame:
-    deliveries = read_deliveries(spark, tables_dir)
-    rows = read_feed_rows(spark, tables_dir, spec)
-    return fj.full_refresh(spark, spec, deliveries, rows, source=_source(spark, tables_dir, spec)).kpis
+    return _refreshed(spark, tables_dir, spec).kpis
 
 
 def prac_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,8 +257,8 @@ def ci_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table(spark, tables_dir, spec, name) -> DataFrame:
-    """One table of a new load: the feed is cleaned, scored and published again on every call."""
-    return _required(spark, tables_dir, spec, fresh=True).table(name)
+    """One table of a new load, which runs the stages up to this one on every call and publishes nothing."""
+    return _new_load(spark, tables_dir, spec, _current_deliveries(spark, tables_dir).get(spec.name)).table(name)
 
 
 def prac_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +295,7 @@ def ci_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint and length violations of both feeds' stars, as audited before publication."""
-    return _per_feed(spark, tables_dir, lambda spec, pub: pub.table(fj.STAR_AUDIT), fresh=True)
+    return _per_new_load(spark, tables_dir, lambda spec, load: load.star_audit)
 
 
 def prac_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,12 +317,20 @@ def prac_security_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _published_kpis(spark, tables_dir, spec) -> DataFrame:
+    """Score the current delivery anew and publish it."""
+    delivery = _current_deliveries(spark, tables_dir).get(spec.name)
+    if delivery is None:
+        return _unpublished(spark, tables_dir, spec).kpis
+    return _refreshed(spark, tables_dir, spec, delivery).kpis
+
+
 def prac_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, PRACTITIONER, fj.KPIS)
+    return _published_kpis(spark, tables_dir, PRACTITIONER)
 
 
 def ci_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, CONTINUOUS_INTEGRATION, fj.KPIS)
+    return _published_kpis(spark, tables_dir, CONTINUOUS_INTEGRATION)
 
 
 def kpi_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,12 +543,14 @@ def _refresh_on_arrival(spark: SparkSession, tables_dir: str, spec: FeedSpec) ->
     listed.limit(0).write.mode("append").parquet(inbox)
     listed.join(spark.read.parquet(inbox).select("delivery_id"), "delivery_id", "left_anti").write.mode("append").parquet(inbox)
     stream = read_deliveries_stream(spark, inbox)
-    query = refresh_on_arrival(spark, stream, lambda: read_feed_rows(spark, tables_dir, spec), spec, tables_dir, checkpoint, store)
-    query.awaitTermination()
+    state = _state(spark, tables_dir, spec)
+    rows = lambda: read_feed_rows(spark, tables_dir, spec)
+    refresh_on_arrival(spark, stream, rows, spec, tables_dir, checkpoint, store, state=state).awaitTermination()
     pub = fj.current_publication(spark, spec, source=tables_dir, store=store)
     if pub is None:
         return _empty(spark, _kpi_schema(spec))
-    return pub.kpis
+    # No delivery is new, but the rows of those that have been processed were replaced.
+    return pub.kpis if pub.version.state == state else _refreshed(spark, tables_dir, spec, state=state).kpis
 
 
 def prac_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

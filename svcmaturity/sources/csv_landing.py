@@ -8,11 +8,15 @@ that the jobs consume, so the same jobs run on files or on tables.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import FEEDS, FeedSpec
+from . import landing_files
 
 
 def delivery_id_of(path) -> F.Column:
@@ -20,50 +24,52 @@ def delivery_id_of(path) -> F.Column:
     return F.xxhash64(path)
 
 
+def location(file_path: str) -> str:
+    """The path to read a listed file by: listings write blanks and the like as ``%20``, and readers take ``*`` for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(file_path))
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.select(
+        delivery_id_of(F.col("file_path")).alias("delivery_id"),
+        F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1).alias("feed"),
+        "file_path",
+        "header_line",
+        "arrived_at",
+    )
+
+
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries listing of a landing folder.
 
     One row per file under ``<folder>/<feed>/``: ``delivery_id`` (hash of the
     path), ``feed`` (the sub-folder), ``file_path``, ``header_line`` (first line,
-    NULL when the file has no line) and ``arrived_at`` (modification time).
-    Only the first split of each file is read for its header.  Spark's file
-    sources skip zero-length files, so an empty upload does not appear here;
-    it could never be accepted, so the published results are the same."""
-    root = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("modificationTime").alias("arrived_at"))
-    )
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root, lineSep="\n")
-        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
-        .where(F.col("start") == 0)
-        .select("path", "value", F.monotonically_increasing_id().alias("_seq"))
-        .groupBy("path")
-        .agg(F.min_by("value", "_seq").alias("header_line"))
-    )
-    feed = F.regexp_extract(F.col("path"), r"/([^/]+)/[^/]+$", 1)
-    return files.join(lines, "path", "left").select(
-        delivery_id_of(F.col("path")).alias("delivery_id"),
-        feed.alias("feed"),
-        F.col("path").alias("file_path"),
-        "header_line",
-        "arrived_at",
-    )
+    NULL when the file is empty) and ``arrived_at`` (modification time).  Only
+    the first line of each file is read."""
+    landing_files.register(spark)
+    return _as_deliveries(spark.read.format(landing_files.NAME).load(folder.rstrip("/")))
+
 
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The same listing as a stream of files that are new or were replaced."""
+    landing_files.register(spark)
+    return _as_deliveries(spark.readStream.format(landing_files.NAME).load(folder.rstrip("/")))
 
-def read_delivery(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+
+def read_delivery(spark: SparkSession, path: str, spec: FeedSpec, line_breaks: bool = False) -> DataFrame:
     """Rows of one delivered file by position: ``delivery_id`` then the feed's raw
-    columns as strings, whatever names the file's header line carries."""
+    columns as strings, whatever names the file's header line carries.
+
+    Quotes inside a quoted field are doubled.  With ``line_breaks`` a quoted field
+    may span lines; such a file is read by one task, others are split."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.raw_columns])
     rows = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", str(line_breaks).lower())
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -77,4 +83,4 @@ def read_landing_rows(spark: SparkSession, folder: str, spec: FeedSpec) -> DataF
     return read_delivery(spark, f"{folder.rstrip('/')}/{spec.name}/", spec)
 
 
-__all__ = ["FEEDS", "delivery_id_of", "list_landing", "read_delivery", "read_landing_rows"]
+__all__ = ["FEEDS", "delivery_id_of", "list_landing", "read_delivery", "read_landing_rows", "stream_landing"]

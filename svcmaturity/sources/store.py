@@ -9,6 +9,7 @@ version folder and publishes the same rows again.
 
 from __future__ import annotations
 
+import dataclasses
 import time
 from dataclasses import dataclass
 
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_manifest"
+_MANIFEST_SCHEMA = (
+    "feed string, run_id string, path string, source string, delivery_id bigint, "
+    "arrived_at timestamp, published_seq bigint, state string"
+)
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,7 @@ class Version:
     delivery_id: int
     arrived_at: object
     published_seq: int
+    state: str | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -50,30 +56,22 @@ class TableStore:
     def version_path(self, feed: str, run_id: str) -> str:
         return f"{self.feed_root(feed)}/versions/{run_id}"
 
-    def write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        """Write a table into a version folder; each table of a version is written once."""
-        df.write.mode(mode).parquet(path)
-
     def manifest_path(self, feed: str, layer: str) -> str:
         return f"{self.feed_root(feed)}/{MANIFEST}/{layer}"
 
     def publish(
-        self, spark: SparkSession, layer: str, feed: str, run_id: str, source: str, delivery_id: int, arrived_at
+        self, spark: SparkSession, layer: str, feed: str, run_id: str, source: str, delivery_id: int, arrived_at, state: str | None = None
     ) -> Version:
         """Make a version current for a layer by appending its manifest row."""
-        seq = time.time_ns()
-        row = [(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, seq)]
-        schema = (
-            "feed string, run_id string, path string, source string, delivery_id bigint, "
-            "arrived_at timestamp, published_seq bigint"
-        )
-        spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(self.manifest_path(feed, layer))
-        return Version(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, seq)
+        version = Version(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, time.time_ns(), state)
+        row = spark.createDataFrame([dataclasses.astuple(version)], _MANIFEST_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.manifest_path(feed, layer))
+        return version
 
     def current(self, spark: SparkSession, layer: str, feed: str, source: str | None = None) -> Version | None:
         """The latest published version of a layer (optionally for one source), or None."""
         try:
-            manifest = spark.read.parquet(self.manifest_path(feed, layer))
+            manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path(feed, layer))
         except AnalysisException:
             return None
         if source is not None:
@@ -81,7 +79,4 @@ class TableStore:
         rows = manifest.orderBy(F.col("published_seq").desc()).limit(1).collect()
         if not rows:
             return None
-        r = rows[0]
-        return Version(
-            r["feed"], r["run_id"], r["path"], r["source"], r["delivery_id"], r["arrived_at"], r["published_seq"]
-        )
+        return Version(**rows[0].asDict())

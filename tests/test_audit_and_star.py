@@ -123,8 +123,7 @@ def test_csv_landing_folder_round_trip(spark, tmp_path):
     (feed_dir / "p3.csv").write_text("", encoding="utf-8")
     found = list_landing(spark, str(tmp_path / "landing"))
     got = {r["file_path"].rsplit("/", 1)[-1]: (r["ok"], r["reason"]) for r in audit.header_audit(found).collect()}
-    # Spark's file sources skip zero-length files, so the empty upload is not listed.
-    assert got == {"p1.csv": (True, None), "p2.txt": (False, "suffix")}
+    assert got == {"p1.csv": (True, None), "p2.txt": (False, "suffix"), "p3.csv": (False, "empty")}
     rows = read_delivery(spark, str(feed_dir / "p1.csv"), PRACTITIONER)
     clean = cleaning.clean_rows(rows, PRACTITIONER).collect()
     assert len(clean) == 2

@@ -11,7 +11,7 @@ from svcmaturity.plans import feed_job as fj
 from svcmaturity.plans import queries
 from svcmaturity.sources.store import TableStore
 from svcmaturity.sources.tables import read_deliveries, read_feed_rows
-from svcmaturity.streaming.arrival import read_deliveries_stream, refresh_on_arrival
+from svcmaturity.streaming.arrival import process_batch, read_deliveries_stream, refresh_on_arrival
 
 
 def rows_of(df):
@@ -113,8 +113,7 @@ def test_plans_read_one_delivery_and_stay_on_the_jvm(spark, small):
     job = fj.FeedJob(spark, PRACTITIONER, d, read_feed_rows(spark, small, PRACTITIONER))
     plan = job.clean._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(delivery_id), EqualTo(delivery_id," in plan
-    kpis = job.kpis()
-    text = kpis._jdf.queryExecution().executedPlan().toString()
+    text = job.kpis._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "SinglePartition" not in text
@@ -196,9 +195,7 @@ def test_no_feed_with_an_accepted_delivery(spark, small, tmp_path):
 
 def test_replaced_raw_rows_are_scored_anew(spark, small, tmp_path):
     folder = str(tmp_path / "tables")
-    read_deliveries(spark, small).write.parquet(f"{folder}/deliveries.parquet")
-    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
-        read_feed_rows(spark, small, spec).write.parquet(f"{folder}/{spec.raw_table}.parquet")
+    copied_tables(spark, small, folder)
     before = queries.kpi_levels(spark, folder).count()
     cleaned = queries.prac_clean(spark, folder).count()
     read_feed_rows(spark, small, PRACTITIONER).write.mode("append").parquet(f"{folder}/{PRACTITIONER.raw_table}.parquet")
@@ -206,6 +203,59 @@ def test_replaced_raw_rows_are_scored_anew(spark, small, tmp_path):
     assert queries.kpi_levels(spark, folder).count() > before
 
 
+def copied_tables(spark, small, folder):
+    read_deliveries(spark, small).write.parquet(f"{folder}/deliveries.parquet")
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
+        read_feed_rows(spark, small, spec).write.parquet(f"{folder}/{spec.raw_table}.parquet")
+
+
+def test_stream_publishes_replaced_raw_rows(spark, small, tmp_path):
+    folder = str(tmp_path / "tables")
+    copied_tables(spark, small, folder)
+    before = queries.ci_refresh_on_arrival(spark, folder).count()
+    # The same deliveries now hold every row twice.
+    read_feed_rows(spark, small, CONTINUOUS_INTEGRATION).write.mode("append").parquet(f"{folder}/{CONTINUOUS_INTEGRATION.raw_table}.parquet")
+    after = queries.ci_refresh_on_arrival(spark, folder)
+    assert after.count() == 2 * before
+    assert rows_of(after) == rows_of(queries.ci_full_refresh(spark, folder))
+
+
+def test_replayed_batch_completes_its_audit_log(spark, small, tmp_path):
+    store = TableStore(str(tmp_path / "store"))
+    rows = read_feed_rows(spark, small, PRACTITIONER)
+    batch = read_deliveries(spark, small)
+    audited = lambda: spark.read.parquet(f"{store.feed_root(PRACTITIONER.name)}/_arrivals").select("delivery_id").collect()
+    process_batch(spark, PRACTITIONER, rows, small, store, batch, 0)
+    expected = sorted(audited())
+    # A write that died leaves a folder with some or no rows.
+    other = TableStore(str(tmp_path / "other"))
+    log = os.path.relpath(glob.glob(f"{store.feed_root(PRACTITIONER.name)}/_arrivals/*/batch=0")[0], store.root)
+    spark.read.parquet(f"{store.root}/{log}").limit(1).write.parquet(f"{other.root}/{log}")
+    store = other
+    for _ in range(2):
+        process_batch(spark, PRACTITIONER, rows, small, store, batch, 0)
+        assert sorted(audited()) == expected
+
+
+@pytest.mark.parametrize(
+    "job, written",
+    [
+        (queries.ci_clean, {fj.BRONZE, fj.SILVER}),
+        (queries.ci_time_dimension, {fj.BRONZE, fj.SILVER, fj.DIM_TIME}),
+        (queries.ci_fact, {fj.BRONZE, fj.SILVER, fj.DIM_TIME, fj.DIM_GEO, fj.FACT}),
+        (queries.current_delivery, {fj.BRONZE}),
+    ],
+)
+def test_steps_write_only_the_stages_they_need(spark, small, monkeypatch, tmp_path, job, written):
+    monkeypatch.setattr(queries, "store_root", lambda spark: str(tmp_path))
+    for calls in (1, 2):
+        job(spark, small).count()
+        versions = glob.glob(f"{tmp_path}/{CONTINUOUS_INTEGRATION.name}/versions/*")
+        assert len(versions) == calls
+        assert all(set(os.listdir(v)) == written for v in versions)
+    assert TableStore(str(tmp_path)).current(spark, fj.PUBLISHED, CONTINUOUS_INTEGRATION.name) is None
+
+
 def test_command_line_writes_a_job_result(spark, small, tmp_path):
     from svcmaturity.__main__ import job_names, main
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from svcmaturity.feeds import PRACTITIONER
 from svcmaturity.operators.kpis import security_scores
-from svcmaturity.operators.series import keep_last_n, previous_in_series
+from svcmaturity.operators.series import dealt_in_order, keep_last_n, previous_in_series
 
 SCHEMA = "g string, n string, d date, i string, a bigint, b bigint, v bigint"
 
@@ -41,13 +41,56 @@ def brute_force(df):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_previous_in_series_matches_lag(spark, seed):
     df = spark.createDataFrame(random_rows(seed, 300), SCHEMA)
-    got = previous_in_series(df, ["g", "n"], ["d", "i"], ["a", "b", "v"], ["v", "b"])
+    got = previous_in_series(df.repartition(3), ["g", "n"], ["d", "i", "a", "b", "v"], ["v", "b"])
     cols = ["g", "n", "d", "i", "a", "b", "v", "prev_v", "prev_b"]
     expected = sorted(brute_force(df).select(*cols).collect(), key=repr)
     assert sorted(got.select(*cols).collect(), key=repr) == expected
     assert got.count() == df.count()
 
 
+@pytest.fixture()
+def small_ranges(spark):
+    """Keep small sorts in as many ranges as large ones would have."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_previous_in_series_across_ranges(spark, small_ranges, seed):
+    # A third of all rows are equal in every column; another third are of one series, month and service.
+    hot = [("X", "hot", dt.date(2024, 2, 1), "1", 1, 5, 3)] * 400
+    rnd = random.Random(seed)
+    warm = [("X", "hot", dt.date(2024, 2, 1), "1", rnd.randint(0, 99), rnd.randint(0, 9), rnd.randint(0, 9)) for _ in range(400)]
+    df = spark.createDataFrame(hot + warm + random_rows(seed, 360), SCHEMA)
+    order = ["d", "i", "a", "b", "v"]
+    parts = dealt_in_order(df, ["g", "n", *order])
+    shares = [r["count"] for r in parts.groupBy("_part").count().collect()]
+    assert len(shares) > 2 and max(shares) < df.count() / 2
+    assert parts.where("n = 'hot' and a = 1 and b = 5").select("_part").distinct().count() > 1
+    cols = ["g", "n", *order, "prev_v", "prev_b"]
+    got = previous_in_series(df, ["g", "n"], order, ["v", "b"]).select(*cols).collect()
+    assert sorted(got, key=repr) == sorted(brute_force(df).select(*cols).collect(), key=repr)
+
+
+def test_previous_in_series_computes_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(random_rows(6, 200), SCHEMA).mapInArrow(counted, SCHEMA)
+    previous_in_series(df, ["g"], ["d", "i"], ["v"]).collect()
+    assert seen.value == 220
+
+
+def test_previous_in_series_of_no_rows(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    assert previous_in_series(df, ["g"], ["d"], ["v"]).collect() == []
+
+
 def test_keep_last_n(spark):
     rows = [("s", dt.date(2024, 1, 1) + dt.timedelta(days=31 * k), float(k + 1)) for k in range(14)]
     df = spark.createDataFrame(rows, "k string, m date, x double")
