@@ -85,15 +85,15 @@ def kpi_columns(spec: FeedSpec) -> list[Column]:
 
 
 def score_rows(star: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The published KPI rows: ``fecha, geografia, service1_name``, the
-    component KPIs in table order and the weighted ``adopcion_total_pct``."""
+    """The KPI rows: ``fecha, geografia, service1_name``, the component KPIs in
+    table order, the weighted ``adopcion_total_pct``, and ``service1_id``."""
     if any(k.kind == SECURITY for k in spec.kpis):
         rows = security_scores(star, spec)
     else:
         rows = star.withColumn("fecha", month_start(F.col("fecha"))) if spec.kpi_day_one else star
-    components = rows.select("fecha", "geografia", "service1_name", *kpi_columns(spec))
+    components = rows.select("fecha", "geografia", "service1_name", *kpi_columns(spec), "service1_id")
     total = weighted_total([(F.col(k.name), k.weight) for k in spec.kpis])
-    return components.withColumn(TOTAL, total)
+    return components.select("fecha", "geografia", "service1_name", *spec.kpi_names, total.alias(TOTAL), "service1_id")
 
 
 def with_level(kpis: DataFrame) -> DataFrame:

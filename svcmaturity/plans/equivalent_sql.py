@@ -188,9 +188,10 @@ def _chain(spec: FeedSpec, prefix: str | None = None, pick: int = 1) -> str:
     {", ".join("f." + m for m in spec.measures)}
   FROM {p}_fact f JOIN {p}_dt t USING (tiempo_id) JOIN {p}_dg g USING (geografia_id) JOIN {p}_ds s USING (servicio_n1_id)){security},
 {p}_k AS (
-  SELECT {kpi_fecha} AS fecha, geografia, service1_name, {", ".join(kpi_exprs)} FROM {star_src}),
-{p}_kpis AS (
-  SELECT *, CASE WHEN ({den}) > 0 THEN {_round2(f"({num}) / ({den})")} END AS adopcion_total_pct FROM {p}_k)"""
+  SELECT {kpi_fecha} AS fecha, geografia, service1_name, {", ".join(kpi_exprs)}, service1_id FROM {star_src}),
+{p}_scored AS (
+  SELECT *, CASE WHEN ({den}) > 0 THEN {_round2(f"({num}) / ({den})")} END AS adopcion_total_pct FROM {p}_k),
+{p}_kpis AS (SELECT * EXCLUDE (service1_id) FROM {p}_scored)"""
 
 
 def _with(*parts: str) -> str:
@@ -743,3 +744,77 @@ SELECT a.feed, a.delivery_id, d.file_path, d.arrived_at, a.ok, a.reason, coalesc
   a.delivery_id IN (SELECT delivery_id FROM prac_cur UNION ALL SELECT delivery_id FROM ci_cur) AS is_current
 FROM prac_audit a JOIN deliveries d USING (delivery_id) LEFT JOIN counts c ON c.feed = a.feed AND c.delivery_id = a.delivery_id"""
 )
+
+
+def _standings(spec: FeedSpec, service_id: str) -> str:
+    """CTE ``<feed>_standing``: each service's newest month with a total, and that month's mean."""
+    p = spec.short
+    return f"""
+{p}_standing AS (
+  SELECT * FROM (
+    SELECT {service_id} AS service_id, CAST(date_trunc('month', fecha) AS DATE) AS month, {_exact_mean('adopcion_total_pct')} AS avg_adoption
+    FROM {p}_scored WHERE adopcion_total_pct IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY service_id ORDER BY month DESC) = 1)"""
+
+
+def _unit_counts(spec: FeedSpec, grain: str, uol1: str, uol2: str) -> str:
+    p = spec.short
+    return f"""
+SELECT '{spec.name}' AS feed, '{grain}' AS grain, {uol1} AS uol1, {uol2} AS uol2, {_COUNTS}, count(*) AS n_services, avg(avg_adoption) AS avg_total
+FROM (SELECT *, {_LEVEL_OF_AVG} AS level FROM {p}_standing) s JOIN {p}_ds d ON s.service_id = d.servicio_n1_id GROUP BY ALL"""
+
+
+ORG_UNIT_STANDING_SQL = _with(
+    _chain(PRACTITIONER), _chain(CONTINUOUS_INTEGRATION), _standings(PRACTITIONER, "service1_id"), _standings(CONTINUOUS_INTEGRATION, "service1_id")
+) + "\nUNION ALL".join(
+    _unit_counts(spec, *units)
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION)
+    for units in (("uol2", "nombre_uol1", "nombre_uol2"), ("uol1", "nombre_uol1", "NULL"), ("feed", "NULL", "NULL"))
+)
+
+_PLAIN_ID = "CASE WHEN regexp_full_match({0}, '[0-9]+') THEN coalesce(nullif(ltrim({0}, '0'), ''), '0') ELSE {0} END"
+
+CROSS_FEED_STANDING_SQL = (
+    _with(
+        _chain(PRACTITIONER),
+        _chain(CONTINUOUS_INTEGRATION),
+        _standings(PRACTITIONER, _PLAIN_ID.format("service1_id")),
+        _standings(CONTINUOUS_INTEGRATION, "CAST(service1_id AS VARCHAR)"),
+    )
+    + f""",
+names AS (
+  SELECT service_id, max(name) AS service_name FROM (
+    SELECT {_PLAIN_ID.format("servicio_n1_id")} AS service_id, nombre_servicio AS name FROM prac_ds
+    UNION ALL SELECT CAST(servicio_n1_id AS VARCHAR), nombre_servicio FROM ci_ds) GROUP BY service_id),
+p AS (SELECT *, {_LEVEL_OF_AVG} AS level FROM prac_standing),
+c AS (SELECT *, {_LEVEL_OF_AVG} AS level FROM ci_standing)
+SELECT service_id, service_name, p.month AS prac_month, p.avg_adoption AS prac_avg, p.level AS prac_level,
+  c.month AS ci_month, c.avg_adoption AS ci_avg, c.level AS ci_level
+FROM p FULL JOIN c USING (service_id) LEFT JOIN names USING (service_id)"""
+)
+
+
+def _restated(spec: FeedSpec) -> str:
+    p = spec.short
+    side = lambda source: f"""(
+    SELECT upper(geografia) AS geografia, CAST(service1_id AS VARCHAR) AS service1_id, CAST(date_trunc('month', fecha) AS DATE) AS month,
+      {_exact_mean('adopcion_total_pct')} AS avg_adoption, true AS found FROM {source}_scored GROUP BY ALL)"""
+    level = lambda t: _LEVEL_OF_AVG.replace("avg_adoption", f"{t}.avg_adoption")
+    return f"""
+SELECT '{spec.name}' AS feed, geografia, service1_id, month,
+  CASE WHEN o.found IS NULL THEN 'added' WHEN n.found IS NULL THEN 'removed' ELSE 'kept' END AS status,
+  o.avg_adoption AS previous_total, n.avg_adoption AS current_total, {level("o")} AS previous_level, {level("n")} AS current_level
+FROM {side(p + "prev")} o FULL JOIN {side(p)} n USING (geografia, service1_id, month)"""
+
+
+SCORE_RESTATEMENTS_SQL = (
+    _with(
+        _chain(PRACTITIONER),
+        _chain(CONTINUOUS_INTEGRATION),
+        _chain(PRACTITIONER, "pracprev", 2),
+        _chain(CONTINUOUS_INTEGRATION, "ciprev", 2),
+    )
+    + _restated(PRACTITIONER)
+    + "\nUNION ALL"
+    + _restated(CONTINUOUS_INTEGRATION)
+)

@@ -65,7 +65,7 @@ _STAGES = {
     DIM_SERVICE: "dim_service",
     FACT: "fact",
     STAR_AUDIT: "star_audit",
-    KPIS: "kpis",
+    KPIS: "scored",
 }
 
 
@@ -162,9 +162,14 @@ class FeedJob:
         return star.star_join(self.fact, self.dim_time, self.dim_geo, self.dim_service, self.spec)
 
     @cached_property
-    def kpis(self) -> DataFrame:
+    def scored(self) -> DataFrame:
+        """The KPI rows with their service's id."""
         return self._kept(kpis.score_rows(self.star_rows(), self.spec), KPIS)
 
+    @property
+    def kpis(self) -> DataFrame:
+        return self.scored.drop("service1_id")
+
     def security_scores(self) -> DataFrame:
         return kpis.security_scores(self.star_rows(), self.spec)
 
@@ -193,9 +198,14 @@ class Publication:
         return self.version.read(self.spark, name)
 
     @property
-    def kpis(self) -> DataFrame:
+    def scored(self) -> DataFrame:
+        """The KPI rows with their service's id."""
         return self.table(KPIS)
 
+    @property
+    def kpis(self) -> DataFrame:
+        return self.scored.drop("service1_id")
+
     def star_rows(self) -> DataFrame:
         return star.star_join(
             self.table(FACT),
@@ -238,7 +248,7 @@ def full_refresh(
     failed = job.star_audit.where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0)).collect()
     if failed:
         raise StarAuditFailed(", ".join(f"{r['table']}.{r['rule']}={r['violations']}" for r in failed))
-    job.kpis
+    job.table(KPIS)
     version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1], state)
     publication = Publication(spark, spec, version)
     publication.kpis.createOrReplaceTempView(spec.kpi_view)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import CONTINUOUS_INTEGRATION, FEEDS, PRACTITIONER, TOTAL, FeedSpec
 from ..operators import audit as audit_ops
-from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality
+from ..operators import cleaning, drilldown, export, monitoring, portfolio, quality, standing
 from ..session import new_run_id, store_root
 from ..sources.store import TableStore
 from ..sources.tables import read_deliveries, read_feed_rows, table_path
@@ -529,6 +529,38 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_feed(spark, tables_dir, build)
 
 
+def score_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feed's current delivery does to the scores of its previous accepted one; nothing is published."""
+    deliveries = read_deliveries(spark, tables_dir)
+
+    def build(spec, load):
+        previous = audit_ops.previous_delivery_of(deliveries, spec)
+        older = None if previous is None else _new_load(spark, tables_dir, spec, previous).scored
+        return standing.score_restatements(load.scored, older, spec)
+
+    return _per_new_load(spark, tables_dir, build)
+
+
+# ---------------------------------------------------------------- standings
+
+
+def _standings(spark: SparkSession, tables_dir: str) -> dict[FeedSpec, tuple[DataFrame, DataFrame]]:
+    """Each feed's KPI rows with service ids, and its service dimension."""
+    loads = {spec: _required(spark, tables_dir, spec) for spec in FEEDS}
+    return {spec: (load.scored, load.table(fj.DIM_SERVICE)) for spec, load in loads.items()}
+
+
+def org_unit_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services at each certification level per organisational unit, with subtotals up to the feed."""
+    return _union([standing.org_unit_standing(rows, services, spec) for spec, (rows, services) in _standings(spark, tables_dir).items()])
+
+
+def cross_feed_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's latest standing in both feeds, side by side."""
+    found = _standings(spark, tables_dir)
+    return standing.cross_feed_standing(found[PRACTITIONER], found[CONTINUOUS_INTEGRATION])
+
+
 # ---------------------------------------------------------------- streaming
 
 
