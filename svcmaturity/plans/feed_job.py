@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..operators import audit as audit_ops
 from ..operators import cleaning, kpis, star
-from ..session import checkpoint_dir, new_run_id, store_root
+from ..session import KEEP_CONF, KEEP_SECONDS_CONF, checkpoint_dir, new_run_id, store_root
 from ..sources.store import TableStore, Version
 
 # Table names inside a version folder.
@@ -252,6 +252,9 @@ def full_refresh(
     version = store.publish(spark, PUBLISHED, spec.name, run_id, source, job.delivery_id, job.delivery[1], state)
     publication = Publication(spark, spec, version)
     publication.kpis.createOrReplaceTempView(spec.kpi_view)
+    keep = spark.conf.get(KEEP_CONF, None)
+    if keep is not None:
+        store.expire(spark, spec.name, int(keep), float(spark.conf.get(KEEP_SECONDS_CONF, "3600")))
     return publication
 
 

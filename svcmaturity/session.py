@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
 }
 
 STORE_CONF = "spark.svcmaturity.store"
+# How many of the loads that a process publishes for a feed stay, and for how many seconds a replaced one stays at least.
+KEEP_CONF = "spark.svcmaturity.keepVersions"
+KEEP_SECONDS_CONF = "spark.svcmaturity.keepReplacedSeconds"
 
 
 def build_session(app_name: str = "svcmaturity", master: str | None = None, **conf: str) -> SparkSession:

@@ -5,12 +5,19 @@ already published is touched while it runs.  A load becomes current by
 appending one row to the feed's manifest, the last step, so readers see either
 the old tables or the new ones, never a mix.  A replayed load writes a new
 version folder and publishes the same rows again.
+
+Replaced versions stay until :meth:`TableStore.expire` removes them.  It removes only
+versions that this process made itself: a process that refreshes again and again, such
+as a stream, clears up after itself and after nobody else.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import time
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +51,21 @@ class Version:
         return spark.read.parquet(self.table_path(name))
 
 
+# Versions made by this process, by feed folder, oldest first, and how many readers hold each.
+_MADE: dict[str, list[Version]] = defaultdict(list)
+_READERS: Counter[str] = Counter()
+
+
+@contextmanager
+def reading(version: Version) -> Iterator[Version]:
+    """Keep a version from being removed by this process while its tables are read."""
+    _READERS[version.path] += 1
+    try:
+        yield version
+    finally:
+        _READERS[version.path] -= 1
+
+
 class TableStore:
     """Parquet tables under ``root/<feed>/<layer>/``."""
 
@@ -66,8 +88,25 @@ class TableStore:
         version = Version(feed, run_id, self.version_path(feed, run_id), source, int(delivery_id), arrived_at, time.time_ns(), state)
         row = spark.createDataFrame([dataclasses.astuple(version)], _MANIFEST_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.manifest_path(feed, layer))
+        _MADE[self.feed_root(feed)].append(version)
         return version
 
+    def expire(self, spark: SparkSession, feed: str, keep: int, after_seconds: float = 0) -> list[str]:
+        """Remove the versions of a feed that this process made, but for the newest ``keep`` and those being read.
+
+        A version goes only when it was replaced ``after_seconds`` ago or earlier, which leaves other processes that long
+        to finish reading it.  Returns the removed folders."""
+        made = _MADE[self.feed_root(feed)]
+        removed = []
+        for version, successor in zip(made[: -max(keep, 1)], made[1:], strict=False):
+            if _READERS[version.path] or time.time_ns() - successor.published_seq < after_seconds * 1e9:
+                continue
+            path = spark._jvm.org.apache.hadoop.fs.Path(version.path)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            removed.append(version.path)
+        made[:] = [v for v in made if v.path not in removed]
+        return removed
+
     def current(self, spark: SparkSession, layer: str, feed: str, source: str | None = None) -> Version | None:
         """The latest published version of a layer (optionally for one source), or None."""
         try:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from svcmaturity.feeds import CONTINUOUS_INTEGRATION, PRACTITIONER
 from svcmaturity.plans import feed_job as fj
 from svcmaturity.plans import queries
-from svcmaturity.sources.store import TableStore
+from svcmaturity.session import KEEP_CONF, KEEP_SECONDS_CONF
+from svcmaturity.sources.store import TableStore, reading
 from svcmaturity.sources.tables import read_deliveries, read_feed_rows
 from svcmaturity.streaming.arrival import process_batch, read_deliveries_stream, refresh_on_arrival
 
@@ -256,6 +257,29 @@ def test_steps_write_only_the_stages_they_need(spark, small, monkeypatch, tmp_pa
     assert TableStore(str(tmp_path)).current(spark, fj.PUBLISHED, CONTINUOUS_INTEGRATION.name) is None
 
 
+def test_replaced_versions_expire_but_not_under_a_reader(spark, small, tmp_path):
+    store = TableStore(str(tmp_path / "store"))
+    d, r = read_deliveries(spark, small), read_feed_rows(spark, small, CONTINUOUS_INTEGRATION)
+    versions = lambda: {os.path.basename(p) for p in glob.glob(f"{store.root}/*/versions/*")}
+    os.makedirs(f"{store.root}/{CONTINUOUS_INTEGRATION.name}/versions/of-another-process")
+    spark.conf.set(KEEP_CONF, "2")
+    spark.conf.set(KEEP_SECONDS_CONF, "0")
+    try:
+        first = fj.full_refresh(spark, CONTINUOUS_INTEGRATION, d, r, source=small, store=store)
+        with reading(first.version):
+            runs = [fj.full_refresh(spark, CONTINUOUS_INTEGRATION, d, r, source=small, store=store).version.run_id for _ in range(4)]
+            assert first.kpis.count() > 0
+            assert versions() == {"of-another-process", first.version.run_id, *runs[-2:]}
+        spark.conf.set(KEEP_SECONDS_CONF, "3600")
+        runs.append(fj.full_refresh(spark, CONTINUOUS_INTEGRATION, d, r, source=small, store=store).version.run_id)
+        assert runs[-3] in versions()
+        store.expire(spark, CONTINUOUS_INTEGRATION.name, keep=1)
+        assert versions() == {"of-another-process", runs[-1]}
+    finally:
+        spark.conf.unset(KEEP_CONF)
+        spark.conf.unset(KEEP_SECONDS_CONF)
+
+
 def test_command_line_writes_a_job_result(spark, small, tmp_path):
     from svcmaturity.__main__ import job_names, main
 
