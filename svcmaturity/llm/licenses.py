@@ -8,13 +8,17 @@ parts of the notice must occur unchanged.  Places with such a part are candidate
 and the ``regex`` library's matching with bounded errors decides on them and
 reports the span and the number of edits.  Edits count UTF-8 bytes.
 
-Null and empty texts hold no words and no notices.
+Null and empty texts hold no words and no notices.  Each row is read by itself, so
+repeated rows get equal results, and an empty table gives no rows.  Time grows in
+proportion to a text's length, however many phrases it has.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -67,21 +71,38 @@ def normalised(raw: bytes) -> tuple[bytes, int]:
     return b" " + b" ".join(words) + b" " * bool(words), len(words)
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """Where the blank before each word stands; a place's word number is the number of blanks before it."""
+    return np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+
+
 def exact_places(text: bytes, phrases: dict[str, str]) -> list[dict]:
     """Every place of every phrase, by its first word's number."""
-    found = []
+    places, labels = [], []
     for phrase, label in phrases.items():
         phrase = b" %b " % phrase.encode()
         at = text.find(phrase)
         while at >= 0:
-            found.append({"label": label, "word": text.count(b" ", 0, at)})
+            places.append(at)
+            labels.append(label)
             at = text.find(phrase, at + 1)
-    return found
+    if not places:
+        return []
+    return [{"label": label, "word": word} for label, word in zip(labels, np.searchsorted(word_starts(text), places).tolist(), strict=True)]
+
+
+@functools.lru_cache(maxsize=20_000)
+def best_match(pattern: regex.Pattern, place: bytes, low: int, high: int) -> tuple[int, int, int] | None:
+    """Start, end and number of edits of the best match between two points.
+
+    Matching with errors is slow, and notices come in the same surroundings again and again, so answers are kept."""
+    hit = pattern.search(place, low, high)
+    return (hit.start(), hit.end(), sum(hit.fuzzy_counts)) if hit else None
 
 
 def near_places(text: bytes, notices: tuple[Notice, ...]) -> list[dict]:
     """Spans, in words, that match a notice within its number of edits."""
-    found = []
+    found, blanks = [], None
     for notice in notices:
         starts = set()
         for offset, part in notice.parts:
@@ -94,12 +115,15 @@ def near_places(text: bytes, notices: tuple[Notice, ...]) -> list[dict]:
             if start < done:
                 continue
             end = start + len(notice.words) + notice.edits
-            hit = notice.pattern.search(text, max(done, start - notice.edits), end + notice.edits)
+            low, high = max(done, start - notice.edits), end + notice.edits
+            shift = max(0, low - 1)
+            hit = best_match(notice.pattern, text[shift : high + 1], low - shift, high - shift)
             if hit:
-                edits = sum(hit.fuzzy_counts)
-                first, past = (text.count(b" ", 0, x + 1) - 1 for x in (hit.start(), hit.end() - 1))
+                begin, end, edits = shift + hit[0], shift + hit[1], hit[2]
+                blanks = word_starts(text) if blanks is None else blanks
+                first, past = (np.searchsorted(blanks, [begin, end - 1], side="right") - 1).tolist()
                 found.append({"label": notice.label, "first_word": first, "last_word": past, "edits": edits, "similarity": 1 - edits / len(notice.words)})
-                done = hit.end()
+                done = end
     return found
 
 

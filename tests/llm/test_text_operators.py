@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -171,6 +172,29 @@ def test_misspelt_notice_is_found_with_its_span(spark):
     assert (found[2]["score"], found[3]["n_words"], found[3]["labels"]) == (0.0, 0, "")
 
 
+def test_license_places_equal_a_plain_search(spark):
+    random = np.random.default_rng(7)
+    bits = ["cc by", "CC", "by", "general public license", "all rights", "reserved", "rights", "é", "x9", "license"]
+    texts = [" ".join(random.choice(bits, int(random.integers(1, 30)))) for _ in range(300)] + [None, "", "cc-by " * 500, "all rights reserved " * 2]
+    found = {r["doc_id"]: r for r in licenses.license_summary(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, value in enumerate(texts):
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (value or "").lower())
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        row = found[i]
+        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(sorted({x for _, x in places})))
+        assert (row["first_word"], row["last_word"]) == ((min(places)[0], max(places)[0]) if places else (None, None))
+    assert licenses.license_summary(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_license_scan_of_a_very_long_text_full_of_phrases():
+    text, n_words = licenses.normalised(b"cc by, Licenced under the Apachee License. " * 24_000)
+    start = time.process_time()
+    exact, near = licenses.exact_places(text, licenses.PHRASES), licenses.near_places(text, tuple(licenses.prepare(*n) for n in licenses.NOTICES))
+    assert time.process_time() - start < 30
+    assert n_words == 7 * 24_000 and len(exact) == 24_000 and exact[-1]["word"] == n_words - 7
+    assert [x["first_word"] for x in near if x["label"] == "apache-2.0"] == list(range(2, n_words, 7))
+
+
 def test_trie_finds_what_it_holds():
     random = np.random.default_rng(3)
     keys = np.unique((random.integers(0, 40, 900, np.uint64) << np.uint64(24)) | random.integers(0, 2**24, 900, np.uint64))
