@@ -42,9 +42,9 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's probability of being good, learned without labels from voting heuristics."""
+    """Every document's probability of being good, learned from voting heuristics; those on abuse also learn from labels."""
     documents = table(spark, tables_dir, "documents")
-    return weak_labels.classify(documents, weak_labels.train(documents))
+    return weak_labels.classify(documents, weak_labels.train(documents, table(spark, tables_dir, "labels")))
 
 
 def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _SCALE = np.float32(8.0)
 _CHARACTER_SEED = np.uint32(2654435761)
 
 
-def feature_buckets(raw: bytes, hashes: np.ndarray, marks: Marks | None = None) -> list[np.ndarray]:
+def feature_buckets(raw: bytes, hashes: np.ndarray, marks: np.ndarray | None = None) -> list[np.ndarray]:
     """Buckets of the text's words, word pairs, character n-grams and marks, an array each."""
     shift = np.uint64(64 - BITS)
     pairs = mixed(hashes[:-1] + mixed(hashes[1:])) if hashes.size > 1 else hashes[:0]
@@ -34,12 +34,13 @@ def feature_buckets(raw: bytes, hashes: np.ndarray, marks: Marks | None = None)
         grams = (grams * _CHARACTER_SEED) >> np.uint32(32 - BITS)
     else:
         grams = codes[:0]
-    return [hashes >> shift, pairs >> shift, grams, *([marks(raw, hashes)] if marks else [])]
+    return [hashes >> shift, pairs >> shift, grams, *([] if marks is None else [marks])]
 
 
 def sparse_features(raw: bytes, marks: Marks | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets and their summed shares, for training."""
-    kinds = [k for k in feature_buckets(raw, word_hashes(raw), marks) if k.size]
+    hashes = word_hashes(raw)
+    kinds = [k for k in feature_buckets(raw, hashes, marks(raw, hashes) if marks else None) if k.size]
     if not kinds:
         return np.empty(0, np.uint16), np.empty(0, np.float32)
     buckets = np.concatenate(kinds).astype(np.int64)
@@ -56,10 +57,9 @@ class LinearModel:
     weights: np.ndarray
     slope: float
     offset: float
-    marks: Marks | None = None
 
-    def probability(self, raw: bytes, hashes: np.ndarray) -> float:
-        kinds = feature_buckets(raw, hashes, self.marks)
+    def probability(self, raw: bytes, hashes: np.ndarray, marks: np.ndarray | None = None) -> float:
+        kinds = feature_buckets(raw, hashes, marks)
         score = sum(float(self.weights[k].mean()) * float(_SCALE) for k in kinds if k.size)
         return float(_sigmoid(self.slope * score + self.offset))
 
@@ -80,7 +80,7 @@ def minimise(gradient, x: np.ndarray, steps: int, rate: float) -> np.ndarray:
 
 
 def fit(
-    rows: list[tuple[float, bytes, bytes]], marks: Marks | None = None, steps: int = 80, penalty: float = 1e-6
+    rows: list[tuple[float, bytes, bytes]], steps: int = 80, penalty: float = 1e-6
 ) -> LinearModel | None:
     """Fit on ``(target in 0..1, buckets, shares)`` rows; None without both classes.
 
@@ -121,7 +121,7 @@ def fit(
         return np.array([(miss * scores).mean() + 1e-3 * (p[0] - 1), miss.mean()])
 
     slope, offset = minimise(calibration, np.array([1.0, 0.0]), 400, 0.05)
-    return LinearModel(weights, float(slope), float(offset + slope * bias), marks)
+    return LinearModel(weights, float(slope), float(offset + slope * bias))
 
 
 def collect_training_rows(

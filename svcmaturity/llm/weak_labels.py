@@ -1,4 +1,4 @@
-"""Quality classifier learned without labels.
+"""Quality classifier learned from heuristics, not from quality labels.
 
 Several simple heuristics vote good, bad or nothing on each document.  How often
 each pattern of votes occurs over all documents is enough for
@@ -8,9 +8,10 @@ bounded sample, which trains a linear scorer over hashed n-grams and the votes
 themselves.  The scorer generalises to documents on which the heuristics say
 nothing.
 
-One more heuristic looks for abusive words.  Abuse is found in texts of any form,
-so agreement with the others can't tell how accurate that vote is.  It stands by
-itself: an abusive text is bad, both as an example for the scorer and in the verdict.
+Abuse is found in texts of any form, so votes on form and votes on abuse are two
+questions.  Each has its own expectation-maximisation over its own overlapping
+heuristics (see :mod:`.abuse` for those on abuse).  An abusive text is bad, both as an
+example for the scorer and in the verdict.
 
 Null and empty texts are rejected.  Repeated rows get equal scores.  When the
 sample holds only one class, a document's posterior itself decides.
@@ -18,7 +19,6 @@ sample holds only one class, a document's posterior itself decides.
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .abuse import BAD, GOOD, SILENT, AbuseSigns, among, learn_signs, without_marks
 from .linear import LinearModel, collect_training_rows, fit
 from .quality_rules import statistics
 from .text import as_bytes, word_hashes
 
-GOOD, BAD, SILENT = 1, 0, 2
+#: Heuristics on a text's form; those on abuse follow them.
+FORM_VOTES = 8
 #: A rejected document is lost for good, so a doubtful one stays.
 KEEP_FROM = 0.3
 #: Documents that the scorer is fitted on, about.
@@ -42,47 +44,20 @@ FUNCTION_WORDS = (
 ).split()
 _FUNCTION_HASHES = np.sort(np.concatenate([word_hashes(w.encode()) for w in FUNCTION_WORDS]))
 
-#: Insults and swear words of the same languages.  Some have harmless uses, so one alone is no abuse.
-ABUSIVE_WORDS = (
-    "idiot idiots idiotic moron morons stupid dumb dumbass imbecile imbeciles dimwit halfwit loser losers scum scumbag scumbags vermin trash "
-    "filth pathetic worthless disgusting clown clowns creep jerk degenerate bastard bastards bitch bitches asshole assholes bullshit fuck "
-    "fucked fucker fucking motherfucker shit shitty crap dickhead prick slut whore cunt twat wanker retard retarded "
-    "idioten vollidiot trottel depp deppen dummkopf arschloch arschlöcher scheiße scheiss hurensohn hure schlampe wichser abschaum missgeburt "
-    "mistkerl drecksau fotze dumm widerlich erbärmlich wertlos "
-    "connard connards connasse salope salaud pute putain enculé merde débile crétin crétins abruti abrutis imbécile bouffon ordure bâtard "
-    "stupide minable pathétique "
-    "idiota idiotas imbécil estúpido estúpida gilipollas cabrón puta mierda pendejo hijoputa escoria asqueroso asquerosa patético inútil"
-).split()
-_ABUSIVE_HASHES = np.sort(np.concatenate([word_hashes(w.encode()) for w in ABUSIVE_WORDS]))
-_MARKS_TO_SPACES = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
-#: An abusive text has at least one abusive word among so many.
-_ABUSED_WORDS = 200
-
-
-def _places(found: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which of the hashes are among the known ones, which are sorted."""
-    return known[np.minimum(np.searchsorted(known, found), known.size - 1)] == found
-
-
-def is_abusive(raw: bytes) -> bool:
-    """Two different abusive words or more, and not just a few in a long text."""
-    words = word_hashes(raw.lower().translate(_MARKS_TO_SPACES))
-    found = words[_places(words, _ABUSIVE_HASHES)]
-    return found.size * _ABUSED_WORDS >= words.size and np.unique(found).size > 1
-
 
 def _vote(value: float, good_to: float, bad_from: float) -> int:
     return GOOD if value <= good_to else BAD if value >= bad_from else SILENT
 
 
-def votes(raw: bytes, hashes: np.ndarray | None = None) -> tuple[int, ...]:
-    """The vote of each heuristic on one text; the last one is on abuse."""
+def votes(raw: bytes, hashes: np.ndarray | None = None, signs: AbuseSigns = AbuseSigns()) -> tuple[int, ...]:
+    """The vote of each heuristic on one text, first those on its form and then those on abuse."""
     hashes = word_hashes(raw) if hashes is None else hashes
     n, chars, symbols, repeated_lines, repeated = statistics(raw, hashes)
     if not n:
-        return (*(BAD,) * 8, SILENT)
-    known = word_hashes(raw.lower())
-    function_share = float(_places(known, _FUNCTION_HASHES).mean())
+        return (*(BAD,) * FORM_VOTES, *(SILENT,) * 3)
+    plain = without_marks(raw)
+    known = word_hashes(plain)
+    function_share = float(among(known, _FUNCTION_HASHES).sum() / max(1, known.size))
     capitals = len(raw) - len(raw.translate(None, bytes(range(65, 91))))
     marks = len(raw) - len(raw.translate(None, b"!?"))
     lines = raw.count(b"\n") + 1
@@ -96,42 +71,35 @@ def votes(raw: bytes, hashes: np.ndarray | None = None) -> tuple[int, ...]:
         _vote(-np.unique(hashes).size / n, -0.4, -0.15) if long_enough else SILENT,
         _vote(repeated_lines / lines, 0.1, 0.5) if lines > 3 else SILENT,
         _vote(abs(chars / n - 6.5), 3.5, 7.0),
-        BAD if is_abusive(raw) else SILENT,
+        *signs.votes(plain, known),
     )
 
 
-def vote_marks(raw: bytes, hashes: np.ndarray) -> np.ndarray:
-    """A feature bucket for each heuristic that votes on a text."""
-    cast = np.array(votes(raw, hashes), np.int64)
-    return (2 * np.arange(cast.size) + cast)[cast != SILENT]
+def vote_marks(cast: tuple[int, ...]) -> np.ndarray:
+    """A feature bucket for each heuristic that votes."""
+    each = np.array(cast, np.int64)
+    return (2 * np.arange(each.size) + each)[each != SILENT]
 
 
 @dataclass(frozen=True)
-class VoteModel:
+class Accuracies:
     """``tables[class, heuristic, vote]`` in log probabilities, and the log prior of each class.
 
-    A heuristic that is silent says nothing either way, so its entry is 0.  The
-    vote on abuse has no entry; it decides alone.
+    A heuristic that is silent says nothing either way, so its entry is 0.
     """
 
     tables: np.ndarray
     prior: np.ndarray
 
-    def well_formed(self, pattern: np.ndarray) -> np.ndarray:
-        """Probability of being good by all votes but that on abuse, which the rows lack."""
-        each = np.arange(pattern.shape[1])
-        logs = [self.prior[c] + self.tables[c][each, pattern].sum(axis=1) for c in (BAD, GOOD)]
-        return 1 / (1 + np.exp(np.clip(logs[BAD] - logs[GOOD], -60, 60)))
-
-    def posterior(self, pattern: np.ndarray) -> np.ndarray:
+    def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """Probability of being good for each row of votes."""
-        pattern = np.atleast_2d(pattern)
-        return np.where(pattern[:, -1] == BAD, 0.0, self.well_formed(pattern[:, :-1]))
+        each = np.arange(patterns.shape[1])
+        logs = [self.prior[c] + self.tables[c][each, patterns].sum(axis=1) for c in (BAD, GOOD)]
+        return 1 / (1 + np.exp(np.clip(logs[BAD] - logs[GOOD], -60, 60)))
 
 
-def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> VoteModel:
-    """Expectation-maximisation over vote patterns and how many documents show each, on all votes but that on abuse."""
-    patterns = patterns[:, :-1]
+def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> Accuracies:
+    """Expectation-maximisation over vote patterns and how many documents show each."""
     good = (patterns == GOOD).sum(axis=1)
     bad = (patterns == BAD).sum(axis=1)
     # A bad vote is rarer and says more than a good one, so two of them outweigh the rest at the start.
@@ -144,8 +112,8 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
             prior[c] = np.log((mass.sum() + 1) / (counts.sum() + 2))
             for vote in (BAD, GOOD):
                 tables[c, :, vote] = np.log((mass @ (patterns == vote) + 1) / (mass @ (patterns != SILENT) + 2))
-        model = VoteModel(tables, prior)
-        moved = model.well_formed(patterns)
+        model = Accuracies(tables, prior)
+        moved = model.posterior(patterns)
         done = np.abs(moved - belief).max() < 1e-6
         belief = moved
         if done:
@@ -153,12 +121,35 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     return model
 
 
-def vote_column(text: Column) -> Column:
+@dataclass(frozen=True)
+class VoteModel:
+    """How far to trust the votes on form and those on abuse.
+
+    Agreement says nothing about a heuristic that is alone, as the word list is
+    when no signs of abuse were learned; ``abuse`` is None then, and its vote decides.
+    """
+
+    form: Accuracies
+    abuse: Accuracies | None
+
+    def abusive(self, patterns: np.ndarray) -> np.ndarray:
+        """Which rows of votes tell of abuse; at least one heuristic must say so."""
+        cast = np.atleast_2d(patterns)[:, FORM_VOTES:]
+        told = (cast == BAD).any(axis=1)
+        return told if self.abuse is None else told & (self.abuse.posterior(cast) < 0.5)
+
+    def posterior(self, patterns: np.ndarray) -> np.ndarray:
+        """Probability of being good for each row of votes."""
+        patterns = np.atleast_2d(patterns)
+        return np.where(self.abusive(patterns), 0.0, self.form.posterior(patterns[:, :FORM_VOTES]))
+
+
+def vote_column(text: Column, signs: AbuseSigns) -> Column:
     """The votes on a text as digits in one string, one for each heuristic."""
 
     @F.arrow_udf("string")
     def cast(column: pa.Array) -> pa.Array:
-        return pa.array(["".join(map(str, votes(x))) for x in as_bytes(column)], pa.string())
+        return pa.array(["".join(map(str, votes(x, signs=signs))) for x in as_bytes(column)], pa.string())
 
     return cast(text)
 
@@ -167,45 +158,58 @@ def vote_column(text: Column) -> Column:
 class QualityClassifier:
     votes: VoteModel
     scorer: LinearModel | None
+    signs: AbuseSigns
 
     def believed(self, text: Column) -> Column:
         """Posterior probability of being good from the heuristics' votes alone."""
-        model = self.votes
+        model, signs = self.votes, self.signs
 
         @F.arrow_udf("double")
         def posterior(column: pa.Array) -> pa.Array:
-            cast = np.array([votes(x) for x in as_bytes(column)], np.int64).reshape(len(column), -1)
+            cast = np.array([votes(x, signs=signs) for x in as_bytes(column)], np.int64).reshape(len(column), -1)
             return pa.array(model.posterior(cast) if len(column) else [], pa.float64())
 
         return posterior(text)
 
     def good(self, text: Column) -> Column:
         """Probability that a text is good; 0 for abusive texts and those without words."""
-        scorer = self.scorer
+        model, scorer, signs = self.votes, self.scorer, self.signs
         if scorer is None:
             return self.believed(text)
 
         @F.arrow_udf("double")
         def score(column: pa.Array) -> pa.Array:
-            hashed = ((raw, word_hashes(raw)) for raw in as_bytes(column))
-            return pa.array([scorer.probability(raw, h) if h.size and not is_abusive(raw) else 0.0 for raw, h in hashed], pa.float64())
+            out = []
+            for raw in as_bytes(column):
+                hashes = word_hashes(raw)
+                cast = votes(raw, hashes, signs)
+                rejected = not hashes.size or model.abusive(np.array(cast))[0]
+                out.append(0.0 if rejected else scorer.probability(raw, hashes, vote_marks(cast)))
+            return pa.array(out, pa.float64())
 
         return score(text)
 
 
-def train(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityClassifier | None:
+def train(documents: DataFrame, labels: DataFrame | None = None, max_rows: int = TRAINING_ROWS) -> QualityClassifier | None:
     """Learn from all documents' votes, then fit the scorer on about ``max_rows`` of them; None for an empty table.
 
+    With ``labels`` (``doc_id, toxic``), heuristics on abuse learn from the documents labelled there.
+
     The number of vote patterns is fixed by the number of heuristics, so what
     reaches the driver does not grow with the documents.
     """
-    counted = documents.select(vote_column(F.col("text")).alias("pattern")).groupBy("pattern").count().collect()
+    signs = learn_signs(documents, labels) if labels is not None else AbuseSigns()
+    counted = documents.select(vote_column(F.col("text"), signs).alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
         return None
     counted.sort()
     patterns = np.array([[int(v) for v in r["pattern"]] for r in counted])
     counts = np.array([r["count"] for r in counted], np.float64)
-    model = estimate_accuracies(patterns, counts)
+    learned = signs.short.size or signs.long.size
+    model = VoteModel(
+        estimate_accuracies(patterns[:, :FORM_VOTES], counts),
+        estimate_accuracies(patterns[:, FORM_VOTES:], counts) if learned else None,
+    )
     # Each class gives about half of the sample, so that rare bad documents are learned too.
     bad_share = float(counts[model.posterior(patterns) < 0.5].sum() / counts.sum())
     share = {True: max_rows / 2 / max(1.0, (1 - bad_share) * counts.sum()), False: max_rows / 2 / max(1.0, bad_share * counts.sum())}
@@ -214,10 +218,13 @@ def train(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityClassif
     drawn = documents.select("text", place.alias("value")).where(F.col("value") < widest)
 
     def target(raw: bytes, place: float) -> float | None:
-        believed = float(model.posterior(np.array(votes(raw)))[0])
+        believed = float(model.posterior(np.array(votes(raw, signs=signs)))[0])
         return believed if place < share[believed >= 0.5] else None
 
-    return QualityClassifier(model, fit(collect_training_rows(drawn, target, vote_marks), vote_marks))
+    def marks(raw: bytes, hashes: np.ndarray) -> np.ndarray:
+        return vote_marks(votes(raw, hashes, signs))
+
+    return QualityClassifier(model, fit(collect_training_rows(drawn, target, marks)), signs)
 
 
 def classify(documents: DataFrame, model: QualityClassifier | None, keep_from: float = KEEP_FROM) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from svcmaturity.llm import jobs, licenses, line_dedup, ngram_trie, packing, quality_rules, simhash, text, tokens, weak_labels
+from svcmaturity.llm import abuse, jobs, licenses, line_dedup, ngram_trie, packing, quality_rules, simhash, text, tokens, weak_labels
 
 PROSE = "The quick brown fox jumps over the lazy dog and then it rests in the warm sun of the garden. "
 TEXTS = [None, "", " \n\t", "one", "a a a a", "é ß ñ", "x" * 5000, PROSE * 3, "The THE the " * 90, "# | & $ %\n" * 40, "tab\x1cstays one word"]
@@ -75,7 +75,29 @@ def test_abusive_texts_of_ordinary_form_are_rejected(spark):
     insulted = rows.withColumn("text", F.when(F.col("doc_id") % 7 == 0, F.concat("text", F.lit(" you idiot, pathetic loser."))).otherwise(F.col("text")))
     found = weak_labels.classify(insulted, weak_labels.train(insulted)).join(rows, "doc_id")
     assert found.where("kept != (quality = 1 and doc_id % 7 != 0)").count() == 0
-    assert not weak_labels.is_abusive(b"The clown met another clown at the circus.")
+    assert weak_labels.votes(b"The clown met another clown at the circus.")[-3:] == (weak_labels.SILENT,) * 3
+
+
+def test_abuse_beyond_the_word_list_is_learned_from_labels(spark):
+    random = np.random.default_rng(3)
+    words = [a + b + c for a in "ban cor del fum gat".split() for b in "ing er al os".split() for c in "ta mo ri".split()] + ["the", "of", "and"] * 9
+    rows = []
+    for i in range(400):
+        text = list(random.choice(words, 80))
+        # Made-up slang that no list holds: inflected forms of one stem, in every fifth text.
+        if i % 5 == 0:
+            text[10], text[40] = (f"zworble{random.choice(['s', 'd', 'ry', 'st'])}" for _ in range(2))
+        rows.append((i, " ".join(text)))
+    # Copies of one abusive text don't turn its other words into signs.
+    rows += [(i, "the zworbles of zworbled northern villages and the " + " ".join(words[:60])) for i in range(1000, 1060)]
+    rows += [(2000, "northern villages and the " + " ".join(random.choice(words, 60))), (2001, None), (None, "zworbles zworbles")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = documents.where("doc_id % 2 = 0").select("doc_id", (F.col("text").contains("zworble")).cast("int").alias("toxic"))
+    signs = abuse.learn_signs(documents, labels.union(spark.createDataFrame([(None, 1), (4, None)], labels.schema)))
+    assert [int(x).to_bytes(8, "little").rstrip(b"\0") for x in (*signs.short, *signs.long)] == [b"zworb", b"zworble"]
+    found = weak_labels.classify(documents, weak_labels.train(documents, labels)).join(documents, "doc_id")
+    assert found.where("text is not null and kept = contains(text, 'zworble')").count() == 0
+    assert not abuse.learn_signs(documents, labels.limit(0)).short.size
 
 
 def test_classifier_on_odd_rows(spark, documents):
