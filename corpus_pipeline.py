@@ -23,7 +23,7 @@ MIXED_SHARE = 0.9
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier learned from these documents rejects."""
     send_small_batches(spark)
-    return weak_labels.keep_good(docs, weak_labels.train(docs))
+    return weak_labels.keep_good(docs, weak_labels.train(docs, jobs.table(spark, sf_dir, "labels")))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
