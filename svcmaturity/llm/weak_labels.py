@@ -10,8 +10,8 @@ nothing.
 
 Abuse is found in texts of any form, so votes on form and votes on abuse are two
 questions.  Each has its own expectation-maximisation over its own overlapping
-heuristics (see :mod:`.abuse` for those on abuse).  An abusive text is bad, both as an
-example for the scorer and in the verdict.
+heuristics (see :mod:`.abuse` for those on abuse).  An abusive text is rejected
+whatever its form, and the scorer, which judges form, doesn't learn from it.
 
 Null and empty texts are rejected.  Repeated rows get equal scores.  When the
 sample holds only one class, a document's posterior itself decides.
@@ -56,8 +56,7 @@ def votes(raw: bytes, hashes: np.ndarray | None = None, signs: AbuseSigns = Abus
     if not n:
         return (*(BAD,) * FORM_VOTES, *(SILENT,) * 3)
     plain = without_marks(raw)
-    known = word_hashes(plain)
-    function_share = float(among(known, _FUNCTION_HASHES).sum() / max(1, known.size))
+    function_share = float(among(word_hashes(raw.lower()), _FUNCTION_HASHES).mean())
     capitals = len(raw) - len(raw.translate(None, bytes(range(65, 91))))
     marks = len(raw) - len(raw.translate(None, b"!?"))
     lines = raw.count(b"\n") + 1
@@ -71,14 +70,14 @@ def votes(raw: bytes, hashes: np.ndarray | None = None, signs: AbuseSigns = Abus
         _vote(-np.unique(hashes).size / n, -0.4, -0.15) if long_enough else SILENT,
         _vote(repeated_lines / lines, 0.1, 0.5) if lines > 3 else SILENT,
         _vote(abs(chars / n - 6.5), 3.5, 7.0),
-        *signs.votes(plain, known),
+        *signs.votes(plain, word_hashes(plain)),
     )
 
 
 def vote_marks(cast: tuple[int, ...]) -> np.ndarray:
-    """A feature bucket for each heuristic that votes."""
-    each = np.array(cast, np.int64)
-    return (2 * np.arange(each.size) + each)[each != SILENT]
+    """A feature bucket for each heuristic on form that votes."""
+    form = np.array(cast[:FORM_VOTES], np.int64)
+    return (2 * np.arange(form.size) + form)[form != SILENT]
 
 
 @dataclass(frozen=True)
@@ -211,18 +210,22 @@ def train(documents: DataFrame, labels: DataFrame | None = None, max_rows: int =
         estimate_accuracies(patterns[:, FORM_VOTES:], counts) if learned else None,
     )
     # Each class gives about half of the sample, so that rare bad documents are learned too.
-    bad_share = float(counts[model.posterior(patterns) < 0.5].sum() / counts.sum())
-    share = {True: max_rows / 2 / max(1.0, (1 - bad_share) * counts.sum()), False: max_rows / 2 / max(1.0, bad_share * counts.sum())}
+    decent = ~model.abusive(patterns)
+    well_formed = model.posterior(patterns) >= 0.5
+    share = {c: max_rows / 2 / max(1.0, float(counts[decent & (well_formed == c)].sum())) for c in (True, False)}
     widest = min(1.0, max(share.values()))
     place = (F.xxhash64("doc_id", "text") % 1_000_003 + 1_000_003) % 1_000_003 / 1_000_003
     drawn = documents.select("text", place.alias("value")).where(F.col("value") < widest)
 
     def target(raw: bytes, place: float) -> float | None:
-        believed = float(model.posterior(np.array(votes(raw, signs=signs)))[0])
+        cast = np.array(votes(raw, signs=signs))
+        if model.abusive(cast)[0]:
+            return None
+        believed = float(model.posterior(cast)[0])
         return believed if place < share[believed >= 0.5] else None
 
     def marks(raw: bytes, hashes: np.ndarray) -> np.ndarray:
-        return vote_marks(votes(raw, hashes, signs))
+        return vote_marks(votes(raw, hashes))
 
     return QualityClassifier(model, fit(collect_training_rows(drawn, target, marks)), signs)
 
