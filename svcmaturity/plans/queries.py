@@ -141,10 +141,6 @@ def _per_new_load(spark: SparkSession, tables_dir: str, build) -> DataFrame:
     return _per_feed(spark, tables_dir, build, lambda s, folder, spec, current: _new_load(s, folder, spec, current[spec.name]))
 
 
-def _valid(pub: fj.Publication) -> DataFrame:
-    return cleaning.valid_rows(cleaning.flag_rows(pub.table(fj.SILVER)))
-
-
 # ------------------------------------------------------- landing and cleaning
 
 
@@ -496,13 +492,13 @@ def distinct_services_estimate(spark: SparkSession, tables_dir: str) -> DataFram
 
 def geography_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_feed(
-        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(_valid(pub), pub.table(fj.DIM_GEO), spec)
+        spark, tables_dir, lambda spec, pub: quality.geography_spelling_variants(pub.valid, pub.table(fj.DIM_GEO), spec)
     )
 
 
 def service_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_feed(
-        spark, tables_dir, lambda spec, pub: quality.service_name_history(_valid(pub), pub.table(fj.DIM_SERVICE), spec)
+        spark, tables_dir, lambda spec, pub: quality.service_name_history(pub.valid, pub.table(fj.DIM_SERVICE), spec)
     )
 
 
@@ -524,7 +520,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         if previous is not None:
             job = fj.FeedJob(spark, spec, deliveries, read_feed_rows(spark, tables_dir, spec), delivery=previous)
             prev_valid = job.valid
-        return quality.snapshot_changes(_valid(pub), prev_valid, spec)
+        return quality.snapshot_changes(pub.valid, prev_valid, spec)
 
     return _per_feed(spark, tables_dir, build)
 

@@ -2,11 +2,13 @@
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from svcmaturity.feeds import CONTINUOUS_INTEGRATION, PRACTITIONER
+from svcmaturity.operators import cleaning
 from svcmaturity.plans import feed_job as fj
 from svcmaturity.plans import queries
 from svcmaturity.session import KEEP_CONF, KEEP_SECONDS_CONF
@@ -120,6 +122,16 @@ def test_plans_read_one_delivery_and_stay_on_the_jvm(spark, small):
     assert "SinglePartition" not in text
 
 
+def test_generated_cleaning_code_is_small_enough_to_be_compiled(spark, small, capsys):
+    """The JVM interprets methods of more than 8000 bytes, many times slower."""
+    for spec in (PRACTITIONER, CONTINUOUS_INTEGRATION):
+        clean = cleaning.flag_rows(cleaning.clean_rows(read_feed_rows(spark, small, spec), spec))
+        capsys.readouterr()
+        clean.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
+
+
 def test_silver_csv_round_trip(spark, small):
     from svcmaturity.sources.tables import read_silver_csv
 
