@@ -205,13 +205,14 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_silver(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> tuple[DataFrame, str]:
-    """Number the feed's published silver rows in text sort order and write them
-    as one headered CSV file into a new export folder; returns the numbered
-    rows and the folder."""
-    pub = _required(spark, tables_dir, spec)
-    silver = pub.table(fj.SILVER).select(*spec.clean_columns)
+    """Number the silver rows of the feed's current delivery in text sort order and
+    write them as one headered CSV file into a new export folder; returns the
+    numbered rows and the folder.  Nothing is scored for it."""
+    load = _new_load(spark, tables_dir, spec, _current_deliveries(spark, tables_dir).get(spec.name))
+    silver = load.clean.select(*spec.clean_columns)
     ordered, numbered = export.sorted_with_positions(silver, cleaning.silver_sort_keys(spec))
-    folder = f"{pub.version.path}/exports/silver_csv-{new_run_id()}"
+    version = load.version_path or TableStore(store_root(spark)).version_path(spec.name, new_run_id())
+    folder = f"{version}/exports/silver_csv-{new_run_id()}"
     export.write_single_csv(ordered, folder)
     return numbered, folder
 

@@ -132,6 +132,14 @@ def test_generated_cleaning_code_is_small_enough_to_be_compiled(spark, small, ca
         assert sizes and max(sizes) < 8000
 
 
+@pytest.mark.parametrize("job, feed", [(queries.prac_silver_export, PRACTITIONER)])
+def test_jobs_on_clean_rows_score_nothing(spark, small, monkeypatch, tmp_path, job, feed):
+    monkeypatch.setattr(queries, "store_root", lambda spark: str(tmp_path))
+    job(spark, small).count()
+    written = {os.path.basename(t) for t in glob.glob(f"{tmp_path}/{feed.name}/versions/*/*")}
+    assert written - {"exports"} == {fj.BRONZE, fj.SILVER}
+
+
 def test_silver_csv_round_trip(spark, small):
     from svcmaturity.sources.tables import read_silver_csv
 
