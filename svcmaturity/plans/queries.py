@@ -512,18 +512,15 @@ def repeated_service_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each feed's current delivery restates against its previous accepted one."""
+    """What each feed's current delivery restates against its previous accepted one; both are cleaned for it, neither is scored."""
     deliveries = read_deliveries(spark, tables_dir)
 
-    def build(spec, pub):
+    def build(spec, load):
         previous = audit_ops.previous_delivery_of(deliveries, spec)
-        prev_valid = None
-        if previous is not None:
-            job = fj.FeedJob(spark, spec, deliveries, read_feed_rows(spark, tables_dir, spec), delivery=previous)
-            prev_valid = job.valid
-        return quality.snapshot_changes(pub.valid, prev_valid, spec)
+        older = None if previous is None else _new_load(spark, tables_dir, spec, previous).valid
+        return quality.snapshot_changes(load.valid, older, spec)
 
-    return _per_feed(spark, tables_dir, build)
+    return _per_new_load(spark, tables_dir, build)
 
 
 def score_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def test_generated_cleaning_code_is_small_enough_to_be_compiled(spark, small, ca
         assert sizes and max(sizes) < 8000
 
 
-@pytest.mark.parametrize("job, feed", [(queries.prac_silver_export, PRACTITIONER)])
+@pytest.mark.parametrize("job, feed", [(queries.prac_silver_export, PRACTITIONER), (queries.snapshot_changes, PRACTITIONER), (queries.snapshot_changes, CONTINUOUS_INTEGRATION)])
 def test_jobs_on_clean_rows_score_nothing(spark, small, monkeypatch, tmp_path, job, feed):
     monkeypatch.setattr(queries, "store_root", lambda spark: str(tmp_path))
     job(spark, small).count()
