@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..feeds import FEEDS, FeedSpec
 from . import landing_files
+from .csv_records import read_records
 
 
 def delivery_id_of(path) -> F.Column:
@@ -61,7 +62,14 @@ def read_delivery(spark: SparkSession, path: str, spec: FeedSpec, line_breaks: b
     columns as strings, whatever names the file's header line carries.
 
     Quotes inside a quoted field are doubled.  With ``line_breaks`` a quoted field
-    may span lines; such a file is read by one task, others are split."""
+    may span lines; such files are split too, after a pass that finds where their
+    records begin (:mod:`svcmaturity.sources.csv_records`)."""
+    if line_breaks:
+        columns = ", ".join(f"`{c}` string" for c in spec.raw_columns)
+        # Each record is parsed on its own, so every line break left in it belongs to a field.
+        options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        records = read_records(spark, path, delivery_id_of)
+        return records.select("delivery_id", F.from_csv("record", columns, options).alias("_row")).select("delivery_id", "_row.*")
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.raw_columns])
     rows = (
         spark.read.schema(schema)
@@ -69,7 +77,6 @@ def read_delivery(spark: SparkSession, path: str, spec: FeedSpec, line_breaks: b
         .option("enforceSchema", "true")
         .option("encoding", "UTF-8")
         .option("escape", '"')
-        .option("multiLine", str(line_breaks).lower())
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
