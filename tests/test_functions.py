@@ -119,3 +119,12 @@ def test_display_text_and_labels(spark):
     assert [r[0] for r in df.select(pct_text(F.col("v"))).collect()] == ["12.30%", "90.00%", "-3.50%", "-"]
     dates = spark.createDataFrame([("2025-03-01",), ("2024-09-15",)], "d string").select(F.col("d").cast("date").alias("d"))
     assert [r[0] for r in dates.select(spanish_month_label(F.col("d"))).collect()] == ["Marzo 2025", "Septiembre 2024"]
+
+
+def test_measures_are_read_without_stripping_them_first(spark):
+    # Made up for the test: blanks that are allowed at the edges, and characters that casts skip but measures must not have.
+    texts = ["\t-1.200\r\n", " 7 ", "+7", "\x0b7", "7\x00", "", " ", "1 2", ".5\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_count(F.col("t")), parse_decimal(F.col("t")))
+    assert [r[0] for r in rows.collect()] == [-1200, 7, None, None, None, None, None, None, 5]
+    assert [r[1] for r in rows.collect()] == [-1.2, 7.0, 7.0, None, None, None, None, None, 0.5]
+    assert "trim(" not in rows._jdf.queryExecution().optimizedPlan().toString()
