@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,14 @@ FILTER_DATE = dt.date(2025, 6, 1)
 _PUBLISHED: dict[tuple[str, str, str], fj.Publication] = {}
 
 
+def _at_once(spark: SparkSession, calls: Sequence[Callable]) -> list:
+    """The results of independent calls, which run at the same time: cores that one feed's last tasks leave idle work for the other."""
+    store_root(spark)  # set once, before the calls ask for it
+    with ThreadPoolExecutor(max(len(calls), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        return [call.result() for call in started]
+
+
 def _current_deliveries(spark: SparkSession, tables_dir: str) -> dict[str, tuple]:
     """Each feed's current delivery ``(delivery_id, arrived_at)``, in one small job over the listing."""
     rows = audit_ops.current_deliveries(read_deliveries(spark, tables_dir)).collect()
@@ -126,7 +138,8 @@ def feed_kpis(spark: SparkSession, tables_dir: str, spec: FeedSpec, current: dic
 def _all_kpis(spark: SparkSession, tables_dir: str) -> list[tuple[FeedSpec, DataFrame]]:
     """Every feed with its published KPI rows, resolving the current deliveries once."""
     current = _current_deliveries(spark, tables_dir)
-    return [(spec, feed_kpis(spark, tables_dir, spec, current)) for spec in FEEDS]
+    found = _at_once(spark, [partial(feed_kpis, spark, tables_dir, spec, current) for spec in FEEDS])
+    return list(zip(FEEDS, found, strict=True))
 
 
 def _per_feed(spark: SparkSession, tables_dir: str, build, load=publication) -> DataFrame:

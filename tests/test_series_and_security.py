@@ -73,6 +73,21 @@ def test_previous_in_series_across_ranges(spark, small_ranges, seed):
     assert sorted(got, key=repr) == sorted(brute_force(df).select(*cols).collect(), key=repr)
 
 
+@pytest.mark.parametrize("one_task", [0, 50, 400])
+def test_previous_in_series_with_long_and_short_series(spark, small_ranges, one_task):
+    df = spark.createDataFrame(random_rows(7, 600), SCHEMA)
+    order = ["d", "i", "a", "b", "v"]
+    cols = ["g", "n", *order, "prev_v", "prev_b"]
+    got = previous_in_series(df, ["g", "n"], order, ["v", "b"], one_task=one_task).select(*cols).collect()
+    assert sorted(got, key=repr) == sorted(brute_force(df).select(*cols).collect(), key=repr)
+
+
+def test_previous_in_series_sorts_short_series_once(spark):
+    df = spark.createDataFrame(random_rows(8, 300), SCHEMA)
+    plan = previous_in_series(df, ["g", "n"], ["d", "i"], ["v"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window") == 1 and "Union" not in plan
+
+
 def test_previous_in_series_computes_its_input_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
