@@ -96,12 +96,12 @@ def _unpublished(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Fee
     return fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), rows, delivery=(-1, None))
 
 
-def _new_load(spark: SparkSession, tables_dir: str, spec: FeedSpec, delivery: tuple | None) -> fj.FeedJob:
+def _new_load(spark: SparkSession, tables_dir: str, spec: FeedSpec, delivery: tuple | None, **options) -> fj.FeedJob:
     """A load of the current delivery that is written stage by stage, as far as it is asked for, and not published."""
     if delivery is None:
         return _unpublished(spark, tables_dir, spec)
     version = TableStore(store_root(spark)).version_path(spec.name, new_run_id())
-    return fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), read_feed_rows(spark, tables_dir, spec), delivery, version)
+    return fj.FeedJob(spark, spec, read_deliveries(spark, tables_dir), read_feed_rows(spark, tables_dir, spec), delivery, version, **options)
 
 
 def _required(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> fj.Publication | fj.FeedJob:
@@ -539,13 +539,13 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each feed's current delivery does to the scores of its previous accepted one; nothing is published."""
     deliveries = read_deliveries(spark, tables_dir)
-
-    def build(spec, load):
-        previous = audit_ops.previous_delivery_of(deliveries, spec)
-        older = None if previous is None else _new_load(spark, tables_dir, spec, previous).scored
-        return standing.score_restatements(load.scored, older, spec)
-
-    return _per_new_load(spark, tables_dir, build)
+    current = _current_deliveries(spark, tables_dir)
+    scored = lambda spec, delivery: _new_load(spark, tables_dir, spec, delivery, written=fj.SHARED_BY_SCORING).scored
+    previous = {spec: audit_ops.previous_delivery_of(deliveries, spec) for spec in FEEDS if spec.name in current}
+    loads = [(spec, delivery) for spec in previous for delivery in (current[spec.name], previous[spec]) if delivery is not None]
+    rows = dict(zip(loads, _at_once(spark, [partial(scored, *load) for load in loads]), strict=True))
+    compared = [standing.score_restatements(rows[spec, current[spec.name]], rows.get((spec, older)), spec) for spec, older in previous.items()]
+    return _union(compared or [standing.score_restatements(_unpublished(spark, tables_dir, FEEDS[0]).scored, None, FEEDS[0]).where("false")])
 
 
 # ---------------------------------------------------------------- standings

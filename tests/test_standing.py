@@ -62,3 +62,15 @@ def test_scoring_restatements_publishes_nothing(spark, data_root, monkeypatch, t
     monkeypatch.setattr(queries, "store_root", lambda spark: str(tmp_path))
     assert queries.score_restatements(spark, f"{data_root}/sf0.001").count() > 0
     assert all(TableStore(str(tmp_path)).current(spark, fj.PUBLISHED, s.name) is None for s in (PRACTITIONER, CONTINUOUS_INTEGRATION))
+
+
+def test_restatements_write_only_what_scoring_reads_again(spark, data_root, tmp_path):
+    store = spark.conf.get("spark.svcmaturity.store")
+    spark.conf.set("spark.svcmaturity.store", str(tmp_path))
+    try:
+        queries.score_restatements(spark, f"{data_root}/sf0.001").count()
+    finally:
+        spark.conf.set("spark.svcmaturity.store", store)
+    loads = list(tmp_path.glob("*/versions/*"))
+    assert len(loads) == 4
+    assert all({table.name for table in load.iterdir()} == set(fj.SHARED_BY_SCORING) for load in loads)
